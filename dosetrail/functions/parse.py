@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # The two date-time layouts the machines write: day-first with dots, and ISO with dashes.
 _DAY_FIRST = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
@@ -65,7 +66,7 @@ def digits_to_int(text: Column | str) -> Column:
     return F.when(t.rlike(_DIGITS), t.try_cast("int"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC")
 

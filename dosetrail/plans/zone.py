@@ -2,7 +2,7 @@
 
 ``LogZone`` wraps the line table and the file listing. From them it derives the routing of
 files, the per-file layout (header, flat width, program spans) and the data lines with their
-layout attached. The layout table has one row per file; it is written once to shared storage
+layout attached. The layout table has one row per file; it is computed once, persisted,
 and broadcast to the line scan only when its measured size is within a bound, so the line table
 itself is never shuffled to attach layouts.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +26,7 @@ from dosetrail.operators.routing import (
     landing_manifest,
     route,
 )
-from dosetrail.plans.storage import (
-    DEFAULT_MAX_BROADCAST_BYTES,
-    broadcast_if_small,
-    materialize,
-)
+from dosetrail.plans.storage import DEFAULT_MAX_BROADCAST_BYTES, broadcast_if_small
 from dosetrail.sources import tables
 
 MALFUNCTION_COLUMNS = [
@@ -121,7 +118,9 @@ class LogZone:
         """One row per routed, non-empty file: routing, header, width, programs and status.
 
         ``malformed_reason`` adds 'width' for flat files whose width their kind does not allow;
-        ``ok`` marks files whose lines may become table rows. Written to shared storage once.
+        ``ok`` marks files whose lines may become table rows. The table is persisted (memory,
+        spilling to disk) the first time it is measured; a lost block is recomputed from the
+        short header-scan lineage.
         """
         hdr = L.header_lines(self.lines)
         routed = self.routed.where(~F.col("is_empty")).drop("is_empty", "size_bytes", "modified_at")
@@ -145,7 +144,7 @@ class LogZone:
             F.when(F.col("kind") == PRODUCTION, L.program_spans("header")).alias("programs"),
             reason.alias("malformed_reason"),
         ).withColumn("ok", F.col("malformed_reason").isNull())
-        return materialize(out, "layouts")
+        return out.persist(StorageLevel.MEMORY_AND_DISK)
 
     def file_side(self, columns: list[str], only_ok: bool = False) -> DataFrame:
         """Selected layout columns of routed, non-empty files, broadcast when small enough."""
