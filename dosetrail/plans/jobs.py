@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dosetrail.operators import routing
-from dosetrail.plans import config, malfunctions, production, quality, typed
+from dosetrail.plans import archive, config, ingest, malfunctions, production, quality, typed
+from dosetrail.plans.storage import scratch_path
 from dosetrail.plans.zone import LogZone
 from dosetrail.sources import tables
 
@@ -259,3 +260,47 @@ def approx_distinct_programs_per_doser(spark: SparkSession, folder: str) -> Data
 
 def seam_sample_per_line(spark: SparkSession, folder: str) -> DataFrame:
     return production.seam_sample_per_line(_zone(spark, folder))
+
+
+# ---- loads, sinks and archiving -----------------------------------------------------------
+# Output folders of these jobs are fresh folders under the shared checkpoint root.
+DEFAULT_RUN_ID = "1"
+
+
+def ingest_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
+    targets = ingest.LoadTargets.under(scratch_path(spark, "ingest"))
+    return ingest.ingest_landing_zone(
+        spark, tables.log_lines(spark, folder), tables.landing_files(spark, folder), targets, DEFAULT_RUN_ID
+    )
+
+
+def ingest_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "restart")
+    journal = tables.load_journal(spark, folder)
+    next_run = int(journal.agg({"run_id": "max"}).first()[0] or 0) + 1
+    return ingest.ingest_restart_after_stop(
+        spark,
+        tables.log_lines(spark, folder),
+        tables.landing_files(spark, folder),
+        journal,
+        ingest.LoadTargets.under(root),
+        f"{root}/journal",
+        next_run,
+    )
+
+
+def quality_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    targets = ingest.LoadTargets.under(scratch_path(spark, "reports"))
+    return ingest.write_quality_reports(_zone(spark, folder), targets, DEFAULT_RUN_ID)
+
+
+def delimited_table_export(spark: SparkSession, folder: str) -> DataFrame:
+    targets = ingest.LoadTargets.under(scratch_path(spark, "export"))
+    return ingest.export_tables(_zone(spark, folder), targets, DEFAULT_RUN_ID)
+
+
+def archive_consumed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive plan of consumed files; nothing is moved, as the tables are not a file tree."""
+    return archive.consumed_files(
+        tables.landing_files(spark, folder), tables.load_journal(spark, folder), "archive"
+    )

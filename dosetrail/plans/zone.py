@@ -70,6 +70,7 @@ SEAM_COLUMNS = [
 TABLE_COLUMNS = {MALFUNCTION: MALFUNCTION_COLUMNS, CONFIGURATION: CONFIG_COLUMNS, PRODUCTION: SEAM_COLUMNS}
 
 FILE_KEYS = ["path", "kind", "line_number", "doser_number"]
+ALL_KINDS = (MALFUNCTION, CONFIGURATION, PRODUCTION)
 
 
 class LogZone:
@@ -84,6 +85,19 @@ class LogZone:
         self.lines = lines
         self.files = files
         self.max_broadcast_bytes = max_broadcast_bytes
+        self._pinned: DataFrame | None = None
+
+    def pin_data_lines(self, storage: StorageLevel = StorageLevel.DISK_ONLY) -> DataFrame:
+        """Parse the data lines of every well-formed routed file once and keep them persisted,
+        so a load that writes several tables and reports scans and splits the lines once."""
+        if self._pinned is None:
+            self._pinned = self.data_lines(ALL_KINDS).persist(storage)
+        return self._pinned
+
+    def unpin(self) -> None:
+        if self._pinned is not None:
+            self._pinned.unpersist()
+            self._pinned = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str, **kw) -> "LogZone":
@@ -160,6 +174,8 @@ class LogZone:
 
     def data_lines(self, kinds: tuple[str, ...], only_ok: bool = True) -> DataFrame:
         """Lines after line 0 of the given kinds, minus header repeats, with cells and layout."""
+        if self._pinned is not None and only_ok:
+            return self._pinned.where(F.col("kind").isin(*kinds))
         body = self.lines.where(F.col("line_no") > 0)
         joined = body.join(self._layout_side(kinds, only_ok), "path")
         return joined.where(F.col("value") != F.col("header")).select(
@@ -183,7 +199,7 @@ class LogZone:
         blk = F.col("block")
         fields = [F.concat(F.col("line_number"), F.get(blk, 0)).alias(cols[0])]
         fields += [F.get(blk, i).alias(cols[i]) for i in range(1, len(cols))]
-        extra = [F.col("path"), F.col("line_no")] if with_file else []
+        extra = [F.col("path"), F.col("line_no"), F.col("block_pos")] if with_file else []
         return self.flat_blocks(kind).where(~F.col("is_blank")).select(*extra, *fields)
 
     def malfunction_table(self, with_file: bool = False) -> DataFrame:
