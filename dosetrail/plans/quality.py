@@ -259,7 +259,7 @@ def line_daily_scorecard(zone: LogZone) -> DataFrame:
 def repeated_header_lines(zone: LogZone) -> DataFrame:
     """Files with lines after line 0 that repeat the header exactly."""
     hdr = zone.file_side(["path", "header"])
-    body = zone.lines.where(F.col("line_no") > 0)
+    body = zone.body()
     return (
         body.join(hdr, "path")
         .where(F.col("value") == F.col("header"))
@@ -271,7 +271,7 @@ def repeated_header_lines(zone: LogZone) -> DataFrame:
 def truncated_lines(zone: LogZone) -> DataFrame:
     """Data lines whose last cell lacks its terminator, with the text a load loses."""
     hdr = zone.file_side(["path", "kind", "header"])
-    body = zone.lines.where(F.col("line_no") > 0)
+    body = zone.body()
     return (
         body.join(hdr, "path")
         .where(

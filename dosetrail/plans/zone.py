@@ -172,11 +172,25 @@ class LogZone:
         lay = lay.select(*FILE_KEYS, "date_name", "header", "width", "programs")
         return broadcast_if_small(lay, self.max_broadcast_bytes)
 
+    def body(self) -> DataFrame:
+        """Lines after line 0, spread over the cluster's cores when the scan is too coarse.
+
+        A large line table scans into many more splits than there are cores and is used as is;
+        only a table smaller than one split per core (a few row groups) is hash-spread on
+        (path, line_no), which costs one small shuffle and lets the per-line parsing run in
+        parallel instead of in one task.
+        """
+        body = self.lines.where(F.col("line_no") > 0)
+        cores = self.spark.sparkContext.defaultParallelism
+        if body.rdd.getNumPartitions() < cores:
+            body = body.repartition(cores, "path", "line_no")
+        return body
+
     def data_lines(self, kinds: tuple[str, ...], only_ok: bool = True) -> DataFrame:
         """Lines after line 0 of the given kinds, minus header repeats, with cells and layout."""
         if self._pinned is not None and only_ok:
             return self._pinned.where(F.col("kind").isin(*kinds))
-        body = self.lines.where(F.col("line_no") > 0)
+        body = self.body()
         joined = body.join(self._layout_side(kinds, only_ok), "path")
         return joined.where(F.col("value") != F.col("header")).select(
             *FILE_KEYS,
