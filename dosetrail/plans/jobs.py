@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dosetrail.operators import routing
-from dosetrail.plans import archive, config, ingest, malfunctions, production, quality, typed
+from dosetrail.plans import archive, config, ingest, malfunctions, models, production, quality, typed
 from dosetrail.plans.storage import scratch_path
 from dosetrail.plans.zone import LogZone
 from dosetrail.sources import tables
@@ -304,3 +304,24 @@ def archive_consumed_files(spark: SparkSession, folder: str) -> DataFrame:
     return archive.consumed_files(
         tables.landing_files(spark, folder), tables.load_journal(spark, folder), "archive"
     )
+
+
+# ---- models -------------------------------------------------------------------------------
+def seam_nok_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.seam_nok_classifier(_zone(spark, folder))
+
+
+def program_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.program_profile_clusters(_zone(spark, folder))
+
+
+def seam_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return models.seam_anomaly_scores(_zone(spark, folder))
+
+
+def malfunction_forecast_per_line(spark: SparkSession, folder: str) -> DataFrame:
+    return models.malfunction_forecast_per_line(_zone(spark, folder))
+
+
+def message_text_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.message_text_clusters(_zone(spark, folder))
