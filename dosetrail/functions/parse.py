@@ -25,22 +25,17 @@ def _c(x: Column | str) -> Column:
 def parse_datetime(text: Column | str) -> Column:
     """Parse 'dd.MM.yyyy HH:mm:ss' or 'yyyy-MM-dd HH:mm:ss' into TIMESTAMP_NTZ, else null.
 
-    Parsing is done from the digits, so it does not depend on the session time zone, and
-    impossible dates (31.02.) give null.
+    The layout is checked with one regular expression and the fields are then cut at fixed
+    positions, so parsing does not depend on the session time zone and stays cheap; impossible
+    dates (31.02.) give null.
     """
     t = _c(text)
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).cast("int")
+    def at(pos: int, n: int) -> Column:
+        return F.substring(t, pos, n).cast("int")
 
-    day_first = F.try_make_timestamp_ntz(
-        part(_DAY_FIRST, 3), part(_DAY_FIRST, 2), part(_DAY_FIRST, 1),
-        part(_DAY_FIRST, 4), part(_DAY_FIRST, 5), part(_DAY_FIRST, 6),
-    )
-    iso = F.try_make_timestamp_ntz(
-        part(_ISO, 1), part(_ISO, 2), part(_ISO, 3),
-        part(_ISO, 4), part(_ISO, 5), part(_ISO, 6),
-    )
+    day_first = F.try_make_timestamp_ntz(at(7, 4), at(4, 2), at(1, 2), at(12, 2), at(15, 2), at(18, 2))
+    iso = F.try_make_timestamp_ntz(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2), at(18, 2))
     return (
         F.when(t.rlike(_DAY_FIRST), day_first)
         .when(t.rlike(_ISO), iso)
@@ -51,7 +46,7 @@ def parse_datetime(text: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """Parse a decimal number written with ',' or '.' as decimal point, else null."""
     t = _c(text)
-    return F.when(t.rlike(_NUMBER), F.regexp_replace(t, ",", ".").try_cast("double"))
+    return F.when(t.rlike(_NUMBER), F.replace(t, F.lit(","), F.lit(".")).try_cast("double"))
 
 
 def digits_to_bigint(text: Column | str) -> Column:

@@ -54,17 +54,22 @@ def flat_block_widths(headers: DataFrame) -> DataFrame:
     ).withColumn("valid", width_is_valid())
 
 
+def marker_offsets(cells: Column, marker: str) -> Column:
+    """Ascending offsets of the cells equal to ``marker``, in one pass over the array."""
+    return F.array_compact(F.transform(cells, lambda x, i: F.when(x == F.lit(marker), i)))
+
+
 def program_spans(header: Column | str = "header") -> Column:
     """ARRAY<STRUCT<lo INT, hi INT, seams ARRAY<INT>>> of a program-log header.
 
     lo is a 'Program number' offset, hi the next one or the last header offset, and seams the
-    ascending 'Seam number' offsets s with lo < s < hi.
+    ascending 'Seam number' offsets s with lo < s < hi. The header is split once per marker
+    search; only the (few) program offsets are iterated afterwards.
     """
     h = header_cells(header)
     last = F.size(h) - 1
-    offsets = F.sequence(F.lit(0), last)
-    prog = F.filter(offsets, lambda i: F.get(h, i) == F.lit(PROGRAM_MARKER))
-    seam = F.filter(offsets, lambda i: F.get(h, i) == F.lit(SEAM_MARKER))
+    prog = marker_offsets(h, PROGRAM_MARKER)
+    seam = marker_offsets(h, SEAM_MARKER)
 
     def span(lo: Column, k: Column) -> Column:
         hi = F.coalesce(F.get(prog, k + 1), last)
