@@ -26,7 +26,7 @@ from dosetrail.operators.routing import (
     landing_manifest,
     route,
 )
-from dosetrail.plans.storage import DEFAULT_MAX_BROADCAST_BYTES, broadcast_if_small
+from dosetrail.plans.storage import DEFAULT_MAX_BROADCAST_BYTES, estimated_bytes
 from dosetrail.sources import tables
 
 MALFUNCTION_COLUMNS = [
@@ -87,7 +87,7 @@ class LogZone:
         self.max_broadcast_bytes = max_broadcast_bytes
         self._pinned: DataFrame | None = None
 
-    def pin_data_lines(self, storage: StorageLevel = StorageLevel.DISK_ONLY) -> DataFrame:
+    def pin_data_lines(self, storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
         """Parse the data lines of every well-formed routed file once and keep them persisted,
         so a load that writes several tables and reports scans and splits the lines once."""
         if self._pinned is None:
@@ -160,17 +160,26 @@ class LogZone:
         ).withColumn("ok", F.col("malformed_reason").isNull())
         return out.persist(StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def layouts_are_small(self) -> bool:
+        """Whether the whole layout table is within the broadcast bound (measured once; any
+        projection or filter of it is smaller still)."""
+        return estimated_bytes(self.layouts) <= self.max_broadcast_bytes
+
+    def _side(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.layouts_are_small else df
+
     def file_side(self, columns: list[str], only_ok: bool = False) -> DataFrame:
         """Selected layout columns of routed, non-empty files, broadcast when small enough."""
         lay = self.layouts.where(F.col("ok")) if only_ok else self.layouts
-        return broadcast_if_small(lay.select(*columns), self.max_broadcast_bytes)
+        return self._side(lay.select(*columns))
 
     def _layout_side(self, kinds: tuple[str, ...], only_ok: bool) -> DataFrame:
         lay = self.layouts.where(F.col("kind").isin(*kinds))
         if only_ok:
             lay = lay.where(F.col("ok"))
         lay = lay.select(*FILE_KEYS, "date_name", "header", "width", "programs")
-        return broadcast_if_small(lay, self.max_broadcast_bytes)
+        return self._side(lay)
 
     def body(self) -> DataFrame:
         """Lines after line 0, spread over the cluster's cores when the scan is too coarse.
