@@ -20,15 +20,50 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column | str], col
     return out
 
 
-def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, order: list[Column | str] | None = None) -> DataFrame:
+def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
     """Add ``session_start``: a row starts a new session when it follows the previous row of
-    its key by more than ``gap_seconds``; every row carries the start time of its session."""
-    order = order or [F.col(ts)]
-    w = Window.partitionBy(*keys).orderBy(*order)
+    its key by more than ``gap_seconds``; every row carries the start time of its session.
+
+    Skew-safe: rows are sessionised inside (key, time bucket) partitions, so a hot key is
+    spread over its buckets. A small table with one row per (key, bucket) then stitches
+    sessions that cross bucket edges: a bucket continues its predecessor's last session when
+    its first row is within the gap of the predecessor's last row.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    b = F.floor(F.timestamp_diff("SECOND", epoch, F.col(ts).cast("timestamp_ntz")) / bucket_seconds)
+    rows = df.withColumn("_b", b)
+    part = [*keys, "_b"]
+    w = Window.partitionBy(*part).orderBy(ts)
     prev = F.lag(ts).over(w)
-    gap = F.timestamp_diff("SECOND", prev, F.col(ts))
-    starts = df.withColumn("_new", prev.isNull() | (gap > gap_seconds))
-    running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return starts.withColumn(
-        "session_start", F.max(F.when(F.col("_new"), F.col(ts))).over(running)
-    ).drop("_new")
+    new = prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col(ts)) > gap_seconds)
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn("_new", new).withColumn(
+        "_local", F.max(F.when(F.col("_new"), F.col(ts))).over(running)
+    )
+    buckets = local.groupBy(*part).agg(
+        F.min(ts).alias("_first"),
+        F.max(ts).alias("_last"),
+        F.max("_local").alias("_last_local"),
+        (F.count_if("_new") > 1).alias("_break"),
+    )
+    wb = Window.partitionBy(*keys).orderBy("_b")
+    prev_last = F.lag("_last").over(wb)
+    cont = prev_last.isNotNull() & (F.timestamp_diff("SECOND", prev_last, F.col("_first")) <= gap_seconds)
+    reset = F.when(F.col("_break"), F.col("_last_local")).when(~F.col("_cont"), F.col("_first"))
+    stitched = (
+        buckets.withColumn("_cont", cont)
+        .withColumn("_start_last", F.last(reset, ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(
+            "_start_first",
+            F.when(F.col("_cont"), F.lag("_start_last").over(wb)).otherwise(F.col("_first")),
+        )
+        .select(*part, "_first", "_start_first")
+    )
+    return (
+        local.join(stitched, part)
+        .withColumn(
+            "session_start",
+            F.when(F.col("_local") == F.col("_first"), F.col("_start_first")).otherwise(F.col("_local")),
+        )
+        .drop("_b", "_new", "_local", "_first", "_start_first")
+    )
