@@ -17,14 +17,18 @@ DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    When neither is set, a ``_checkpoints`` folder under the session's warehouse directory
+    (also a cluster-wide location) is used and registered as the checkpoint dir.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = warehouse.rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
