@@ -6,8 +6,8 @@ drawn at random but alike for all documents (optimal densification). Bands of bi
 
 Candidates stay linear in the number of documents: each bucket first links its members with its
 smallest member only (a star), and these links are confirmed on the full sets. What a star can miss
-is a link between members that are still in different components; those pairs alone are compared,
-by signature inside the bucket and then on the full sets. Documents with equal sets are compared
+is a link between members that are still in different components; those alone are compared inside
+the bucket, which gives back no more links than it needs to join them. Documents with equal sets are compared
 once.
 """
 
@@ -52,7 +52,7 @@ def near_duplicate_texts(
     )
     sets = signed.where("n > 0").groupBy("n", "k1", "k2").agg(F.min("id").alias("rep"))
     by_rep = signed.join(sets.select(F.col("rep").alias("id"), "k1", "k2"), ["id", "k1", "k2"]).dropDuplicates(["id"])
-    members = materialize(by_rep.select(F.explode("bands").alias("bucket"), F.col("id").alias("rep"), "n"), "buckets")
+    members = materialize(by_rep.select(F.posexplode("bands").alias("band", "bucket"), F.col("id").alias("rep"), "n"), "buckets")
     stars = members.groupBy("bucket").agg(F.min(F.struct("rep", "n")).alias("hub"), F.max("rep").alias("last"))
     spokes = (
         members.join(stars.where("hub.rep != last"), "bucket")
@@ -67,11 +67,13 @@ def near_duplicate_texts(
 
     placed = members.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
     split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    apart = placed.join(split.select("bucket"), "bucket").join(signed.select(F.col("id").alias("rep"), "signature"), "rep")
-    rest = pair_cells(apart, "bucket", "rep").select("cell", "rep", "root", "n", "signature", "block", "mixed")
-    across = rest.mapInArrow(lambda batches: _similar_signatures(batches, min_percent), "a long, b long").distinct()
-    across = materialize(across.join(spokes, ["a", "b"], "left_anti"), "across")
-    more = _confirmed(across, texts, shingle_words, min_percent)
+    apart = materialize(placed.join(split.select("bucket"), "bucket"), "apart")
+    ends = broadcast_if_small(materialize(apart.select(F.col("rep").alias("id")).distinct(), "ends"), 64 << 20)
+    about = signed.join(sets.select(F.col("rep").alias("id"), "k1", "k2"), ["id", "k1", "k2"]).select("id", "bands", "signature")
+    about = about.join(ends, "id").dropDuplicates(["id"]).join(texts.join(ends, "id").dropDuplicates(["id"]), "id")
+    cells = pair_cells(apart, "bucket", "rep").select("cell", "band", "rep", "root", "n", "block", "mixed")
+    cells = cells.join(about.withColumnRenamed("id", "rep"), "rep").repartition("cell").sortWithinPartitions("cell")
+    more = cells.mapInArrow(lambda batches: _links_across(batches, shingle_words, min_percent), "a long, b long")
     roots = connected_components(roots.toDF("a", "b").unionByName(more), "a", "b").toDF("rep", "root")
 
     classes = sets.join(roots, "rep", "left").select("n", "k1", "k2", F.coalesce("root", "rep").alias("root"))
@@ -147,11 +149,13 @@ def _fill(low: np.ndarray, full: np.ndarray) -> None:
             rows, values, given, filled = (x[~done] for x in (rows, values, given, filled))
 
 
-def _similar_signatures(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of one bucket in different components whose signatures allow the wanted similarity.
+def _links_across(batches: Iterator[pa.RecordBatch], words: int, min_percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between documents of one bucket that are still in different components.
 
-    A signature's share of equal values strays from the similarity by chance; five standard
-    deviations are allowed for.
+    Pairs whose signatures allow the wanted similarity are compared on their full sets, the most
+    similar first, until they are joined: so a cell gives back fewer links than it has documents. A
+    pair is compared in the first bucket it shares. A signature's share of equal values strays from
+    the similarity by chance; five standard deviations are allowed for.
     """
     least = min_percent / 100
     for table in whole_groups(batches, "cell"):
@@ -159,24 +163,35 @@ def _similar_signatures(batches: Iterator[pa.RecordBatch], min_percent: int) ->
         for at, to in zip(bounds[:-1], bounds[1:], strict=True):
             cell = table.slice(at, to - at).combine_chunks()
             rep, root, n, block = (cell.column(c).to_numpy() for c in ("rep", "root", "n", "block"))
-            mixed = cell.column("mixed")[0].as_py()
+            band, mixed = cell.column("band")[0].as_py(), cell.column("mixed")[0].as_py()
+            bands = cell.column("bands").combine_chunks().flatten().to_numpy().reshape(len(rep), -1)
             signature = np.array([np.frombuffer(x.as_py(), np.uint16) for x in cell.column("signature")])
-            names, size = np.unique(root, return_counts=True)
-            largest = names[size.argmax()]
-            found = []
-            for i in np.flatnonzero(root != largest):
-                other = (root != root[i]) & ((root == largest) | (rep > rep[i]))
+            sets, found = {}, []
+
+            def shingles(i: int) -> np.ndarray:
+                if i not in sets:
+                    sets[i] = shingle_sets(cell.column("text").combine_chunks().slice(i, 1), words)[0]
+                return sets[i]
+
+            for i in range(len(rep)):
+                other = (root != root[i]) & (np.arange(len(rep)) > i)
                 other &= np.minimum(n, n[i]) * 100 >= np.maximum(n, n[i]) * min_percent
                 if mixed:
                     other &= block != block[i]
                 other = np.flatnonzero(other)
-                if len(other):
-                    alike = (signature[other] == signature[i]).mean(axis=1)
-                    slack = 5 * np.sqrt(least * (1 - least) / np.minimum(BINS, np.minimum(n[other], n[i])))
-                    hit = rep[other[alike >= least - slack]]
-                    found.append(np.stack([np.minimum(hit, rep[i]), np.maximum(hit, rep[i])]))
+                other = other[(bands[other] == bands[i]).argmax(axis=1) == band] if len(other) else other
+                if not len(other):
+                    continue
+                alike = (signature[other] == signature[i]).mean(axis=1)
+                slack = 5 * np.sqrt(least * (1 - least) / np.minimum(BINS, np.minimum(n[other], n[i])))
+                for j in other[np.argsort(-alike)][: (alike >= least - slack).sum()]:
+                    if root[j] != root[i]:
+                        both = _common(shingles(i), shingles(j))
+                        if both * 100 >= (n[i] + n[j] - both) * min_percent:
+                            found.append((rep[i], rep[j]))
+                            root = np.where(root == root[j], root[i], root)
             if found:
-                a, b = np.concatenate(found, axis=1)
+                a, b = np.array(found).T
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
