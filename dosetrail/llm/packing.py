@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dosetrail.llm.arrays import _LOWER, hash_spans, slices, utf8, word_spans
 from dosetrail.plans.storage import broadcast_if_small, materialize
 
-#: Distinct words whose ids a task remembers.
+#: Distinct words whose ids a worker remembers.
 REMEMBERED = 1_500_000
 
 
@@ -42,7 +42,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, text_col: str =
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(definition)
+        words = _word_ids(definition)
         for batch in slices(batches, "_text"):
             ids, bounds = words.encode(batch.column("_text"), end_id)
             pieces = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -54,6 +54,17 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, text_col: str =
     return rows.mapInArrow(encode, f"{schema}, n_tokens long, ids binary")
 
 
+#: What a Python worker has encoded so far; its later tasks go on from there.
+_ENCODED: dict[str, _WordIds] = {}
+
+
+def _word_ids(definition: str) -> _WordIds:
+    if definition not in _ENCODED:
+        _ENCODED.clear()
+        _ENCODED[definition] = _WordIds(definition)
+    return _ENCODED[definition]
+
+
 class _WordIds:
     """Token ids of words, encoded once and looked up by hash."""
 
