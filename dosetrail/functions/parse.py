@@ -12,8 +12,8 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 # The two date-time layouts the machines write: day-first with dots, and ISO with dashes.
-_DAY_FIRST = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
-_ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_DAY_FIRST = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}):(\d{2}):([0-5]\d)$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 _NUMBER = r"^[+-]?[0-9]+([.,][0-9]+)?$"
 _DIGITS = r"^[0-9]+$"
 
@@ -43,6 +43,12 @@ def parse_datetime(text: Column | str) -> Column:
     )
 
 
+def start_of_hour(time: Column | str) -> Column:
+    """The full hour of a TIMESTAMP_NTZ, without a detour through the session's time zone."""
+    t = _c(time)
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.date_part(F.lit("SECOND"), t))
+
+
 def parse_number(text: Column | str) -> Column:
     """Parse a decimal number written with ',' or '.' as decimal point, else null."""
     t = _c(text)

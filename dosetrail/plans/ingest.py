@@ -9,8 +9,9 @@ report folders and the per-file summary are all derived from them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosetrail.operators.routing import CONFIGURATION, MALFUNCTION, PRODUCTION
@@ -23,7 +24,7 @@ from dosetrail.plans.sinks import (
     write_reports,
 )
 from dosetrail.plans.storage import broadcast_if_small
-from dosetrail.plans.zone import TABLE_COLUMNS, LogZone
+from dosetrail.plans.zone import LogZone
 
 
 @dataclass(frozen=True)
@@ -68,13 +69,12 @@ def write_tables(zone: LogZone, targets: LoadTargets, run_id: str | int) -> None
 def write_quality_reports(zone: LogZone, targets: LoadTargets, run_id: str | int) -> DataFrame:
     """Write the three report sets and return all report lines (report_name, section, value)."""
     lines = quality.report_lines(zone, str(run_id))
-    suffix = F.regexp_extract("report_name", r"_(BALog|DosLog|seamLog)[^_]*$", 1)
     for sfx, location in (
         ("BALog", targets.malfunction_reports),
         ("DosLog", targets.config_reports),
         ("seamLog", targets.seam_reports),
     ):
-        write_reports(lines.where(suffix == sfx), location, run_id)
+        write_reports(lines.where(F.endswith("report_name", F.lit(f"_{sfx}{run_id}"))), location, run_id)
     return lines
 
 
@@ -123,14 +123,14 @@ def ingest_restart_after_stop(
     done = broadcast_if_small(committed_paths(journal))
     todo_files = files.join(done, "path", "left_anti")
     todo_lines = lines.join(done, "path", "left_anti")
+    started = _utc_now()
     summary = ingest_zone(LogZone(todo_lines, todo_files), targets, run_id)
-    now = F.localtimestamp()
     (
         summary.select(
             "path",
             F.lit(run_id).cast("long").alias("run_id"),
-            now.alias("started_at"),
-            now.alias("committed_at"),
+            started.alias("started_at"),
+            _utc_now().alias("committed_at"),
         )
         .write.mode("overwrite")
         .parquet(f"{journal_out.rstrip('/')}/run_id={run_id}")
@@ -138,6 +138,11 @@ def ingest_restart_after_stop(
     return summary
 
 
+def _utc_now() -> Column:
+    """The present moment as a UTC wall-clock literal, whatever the session's time zone."""
+    return F.lit(datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def export_tables(zone: LogZone, targets: LoadTargets, run_id: str | int) -> DataFrame:
     """Write the three tables and read them back as (table, fields)."""
     spark = zone.spark
@@ -153,7 +158,3 @@ def export_tables(zone: LogZone, targets: LoadTargets, run_id: str | int) -> Dat
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def table_column_names(kind: str) -> list[str]:
-    return list(TABLE_COLUMNS[kind])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dosetrail.functions.parse import start_of_hour
 from dosetrail.plans.config import PARAM_KEYS
 from dosetrail.plans.typed import config_changes, program_runs, typed_seam_measurements
 from dosetrail.plans.zone import LogZone
@@ -74,7 +75,7 @@ def seam_status_consistency(zone: LogZone) -> DataFrame:
 
 def hourly_seam_throughput(zone: LogZone) -> DataFrame:
     s = typed_seam_measurements(zone).where(F.col("program_time").isNotNull())
-    return s.groupBy("line_number", F.date_trunc("hour", "program_time").cast("timestamp_ntz").alias("hour_start")).agg(
+    return s.groupBy("line_number", start_of_hour("program_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("seams"),
         F.count_if(F.col("seam_status") == NOK).cast("long").alias("nok_seams"),
         F.coalesce(F.sum("seam_act_vol"), F.lit(0.0)).alias("act_volume"),

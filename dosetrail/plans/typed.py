@@ -33,7 +33,7 @@ def typed_malfunction_events(zone: LogZone, with_file: bool = False) -> DataFram
         digits_to_bigint("PROD_DOSER_MALF_MESG_NUM").alias("message_number"),
         parse_datetime("PROD_DOSER_MALF_DT").alias("event_time"),
         F.col("PROD_DOSER_NUMBER").alias("doser_number"),
-        F.lower(F.trim("PROD_DOSER_MALF_MESG_TYP")).alias("message_type"),
+        F.lower(F.regexp_replace("PROD_DOSER_MALF_MESG_TYP", r"^\s+|\s+$", "")).alias("message_type"),
         clean_text("PROD_DOSER_MALF_MESG_TXT").alias("message_text"),
         _null_if_empty(F.col("PROD_DOSER_MALF_USR")).alias("user_name"),
     )

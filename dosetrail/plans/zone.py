@@ -2,9 +2,10 @@
 
 ``LogZone`` wraps the line table and the file listing. From them it derives the routing of
 files, the per-file layout (header, flat width, program spans) and the data lines with their
-layout attached. The layout table has one row per file; it is computed once, persisted,
-and broadcast to the line scan only when its measured size is within a bound, so the line table
-itself is never shuffled to attach layouts.
+layout attached. The layout table has one row per file; it is worked out once per zone, written to
+the shared checkpoint folder, and broadcast to the line scan only when its measured size is within a
+bound, so the line table itself is never shuffled to attach layouts. Nothing stays cached in the
+session: a zone opened later sees the files that have landed since.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from dosetrail.operators.routing import (
     FLAT_KINDS,
     MALFUNCTION,
     PRODUCTION,
+    kind_of,
     landing_manifest,
     route,
 )
-from dosetrail.plans.storage import DEFAULT_MAX_BROADCAST_BYTES, estimated_bytes
+from dosetrail.plans.storage import DEFAULT_MAX_BROADCAST_BYTES, estimated_bytes, materialize
 from dosetrail.sources import tables
 
 MALFUNCTION_COLUMNS = [
@@ -132,9 +134,7 @@ class LogZone:
         """One row per routed, non-empty file: routing, header, width, programs and status.
 
         ``malformed_reason`` adds 'width' for flat files whose width their kind does not allow;
-        ``ok`` marks files whose lines may become table rows. The table is persisted (memory,
-        spilling to disk) the first time it is measured; a lost block is recomputed from the
-        short header-scan lineage.
+        ``ok`` marks files whose lines may become table rows.
         """
         hdr = L.header_lines(self.lines)
         routed = self.routed.where(~F.col("is_empty")).drop("is_empty", "size_bytes", "modified_at")
@@ -158,7 +158,7 @@ class LogZone:
             F.when(F.col("kind") == PRODUCTION, L.program_spans("header")).alias("programs"),
             reason.alias("malformed_reason"),
         ).withColumn("ok", F.col("malformed_reason").isNull())
-        return out.persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(out, "layouts")
 
     @cached_property
     def layouts_are_small(self) -> bool:
@@ -182,24 +182,14 @@ class LogZone:
         return self._side(lay)
 
     def body(self) -> DataFrame:
-        """Lines after line 0, spread over the cluster's cores when the scan is too coarse.
-
-        A large line table scans into many more splits than there are cores and is used as is;
-        only a table smaller than one split per core (a few row groups) is hash-spread on
-        (path, line_no), which costs one small shuffle and lets the per-line parsing run in
-        parallel instead of in one task.
-        """
-        body = self.lines.where(F.col("line_no") > 0)
-        cores = self.spark.sparkContext.defaultParallelism
-        if body.rdd.getNumPartitions() < cores:
-            body = body.repartition(cores, "path", "line_no")
-        return body
+        """Lines after line 0 of every file."""
+        return self.lines.where(F.col("line_no") > 0)
 
     def data_lines(self, kinds: tuple[str, ...], only_ok: bool = True) -> DataFrame:
         """Lines after line 0 of the given kinds, minus header repeats, with cells and layout."""
         if self._pinned is not None and only_ok:
             return self._pinned.where(F.col("kind").isin(*kinds))
-        body = self.body()
+        body = self.body().where(kind_of("path").isin(*kinds))
         joined = body.join(self._layout_side(kinds, only_ok), "path")
         return joined.where(F.col("value") != F.col("header")).select(
             *FILE_KEYS,
