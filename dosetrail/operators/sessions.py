@@ -1,23 +1,67 @@
-"""Ordered-sequence operators: previous-row lookups and gap-based sessions per key.
+"""Ordered-sequence operators: rows seen with those before them, and gap-based sessions per key.
 
-Both are expressed with window functions partitioned by the key. Inputs are pre-aggregated
-where the query allows it; a key that holds a large share of the rows is sorted and streamed by
-one task, with the window buffer spilling to disk rather than failing.
+A key may hold a large share of all rows, so no window runs over a whole key. Rows are dealt by key
+and order into slices of similar size, and each slice is given the few rows, or the one value, that
+it needs from the slices before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dosetrail.plans.storage import materialize
 
-def with_previous(df: DataFrame, keys: list[str], order: list[Column | str], cols: list[str], prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<col>`` for each of ``cols``: the value on the previous row of the key."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    out = df
-    for c in cols:
-        out = out.withColumn(prefix + c, F.lag(c).over(w))
-    return out
+#: Columns that ``with_lookback`` adds: the slice of a row, and whether it only precedes the slice.
+SLICE, BEFORE = "_slice", "_before"
+
+
+def _sliced(df: DataFrame, keys: list[str], order: list[str], descending: bool, slices: int | None) -> DataFrame:
+    """``df`` with SLICE, which rises along keys and order; written, so that a slice never changes."""
+    by = [*keys, *[F.desc(c) if descending else F.asc(c) for c in order]]
+    dealt = df.repartitionByRange(slices, *by) if slices else df.repartitionByRange(*by)
+    return materialize(dealt.withColumn(SLICE, F.spark_partition_id()), "slices")
+
+
+def with_lookback(
+    df: DataFrame, keys: list[str], order: list[str], rows: int, descending: bool = False, slices: int | None = None
+) -> DataFrame:
+    """``df`` in slices, each preceded by the last ``rows`` rows of its key before it.
+
+    A window over ``[*keys, SLICE]`` that looks back at most ``rows`` rows gives the same as one over
+    the whole key. The preceding rows are copies with BEFORE true; drop them after the window.
+    """
+    rest = [c for c in df.columns if c not in (*keys, *order)]
+    sliced = _sliced(df, keys, order, descending, slices)
+    newest = Window.partitionBy(*keys, SLICE).orderBy(*[F.asc(c) if descending else F.desc(c) for c in order])
+    last = sliced.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= rows)
+    tails = last.groupBy(*keys, SLICE).agg(F.sort_array(F.collect_list(F.struct(*order, *rest)), not descending).alias("_tail"))
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(-rows, -1)
+    tails = tails.select(*keys, SLICE, F.flatten(F.collect_list("_tail").over(earlier)).alias("_tail"))
+    first = F.greatest(F.size("_tail") - rows, F.lit(0)) + 1
+    before = tails.select(*keys, SLICE, F.inline(F.slice("_tail", first, F.lit(rows))))
+    return sliced.withColumn(BEFORE, F.lit(False)).unionByName(before.withColumn(BEFORE, F.lit(True)))
+
+
+def with_previous(
+    df: DataFrame, keys: list[str], order: list[str], cols: list[str], prefix: str = "prev_", descending: bool = False
+) -> DataFrame:
+    """Add ``prev_<col>`` for each of ``cols``: the value on the key's previous row in the given order."""
+    seen = with_lookback(df, keys, order, 1, descending)
+    w = Window.partitionBy(*keys, SLICE).orderBy(*[F.desc(c) if descending else F.asc(c) for c in order])
+    return seen.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols]).where(~F.col(BEFORE)).drop(SLICE, BEFORE)
+
+
+def with_largest_so_far(
+    df: DataFrame, keys: list[str], order: list[str], col: str, name: str, slices: int | None = None
+) -> DataFrame:
+    """Add ``name``: the largest ``col`` on the key's rows up to this one; nulls count for nothing."""
+    sliced = _sliced(df, keys, order, False, slices)
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(*keys, SLICE).agg(F.max(col).alias(col)).withColumn(col, F.max(col).over(earlier))
+    both = sliced.withColumn(BEFORE, F.lit(False)).unionByName(carried.withColumn(BEFORE, F.lit(True)), allowMissingColumns=True)
+    w = Window.partitionBy(*keys, SLICE).orderBy(F.desc(BEFORE), *order).rowsBetween(Window.unboundedPreceding, 0)
+    return both.withColumn(name, F.max(col).over(w)).where(~F.col(BEFORE)).drop(SLICE, BEFORE)
 
 
 def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:

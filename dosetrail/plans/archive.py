@@ -2,7 +2,8 @@
 
 Moves run on the executors, one task per partition of the file list, through the pyarrow
 filesystem layer (local, HDFS or object stores by URI). A move is skipped when the source is
-gone and the target exists, so archiving is idempotent and can be retried after a failure.
+gone, so archiving is idempotent and can be retried after a failure; a file that the archive already
+holds is never overwritten. Landing tree and archive must be on one file system, as files are renamed.
 """
 
 from __future__ import annotations
@@ -13,21 +14,22 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosetrail.plans.ingest import committed_paths
-
 
 def consumed_files(files: DataFrame, journal: DataFrame, archive_root: str) -> DataFrame:
     """Files still listed whose path has a committed journal row, with the smallest such run."""
     committed = journal.where(F.col("committed_at").isNotNull()).groupBy("path").agg(
         F.min("run_id").alias("run_id")
     )
-    return files.select("path").join(committed, "path").select(
-        "path",
-        F.concat(F.lit(archive_root.rstrip("/") + "/"), F.col("path")).alias("archive_path"),
-        F.col("run_id").cast("long"),
+    return archive_paths(files.select("path").join(committed, "path"), archive_root).select(
+        "path", "archive_path", F.col("run_id").cast("long")
     )
 
 
+def archive_paths(files: DataFrame, archive_root: str) -> DataFrame:
+    """``files`` with archive_path, the place of each path below the archive root."""
+    return files.withColumn("archive_path", F.concat(F.lit(archive_root.rstrip("/") + "/"), F.col("path")))
+
+
 def _mover(landing_root: str):
     def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -38,11 +40,13 @@ def _mover(landing_root: str):
             for src_rel, dst in zip(pdf["path"], pdf["archive_path"]):
                 src = f"{base.rstrip('/')}/{src_rel}"
                 dst_fs, dst_path = pafs.FileSystem.from_uri(dst) if "://" in dst else (filesystem, dst)
-                info = filesystem.get_file_info(src)
-                if info.type == pafs.FileType.NotFound:
+                if not dst_fs.equals(filesystem):
+                    raise ValueError("the archive must be on the file system of the landing tree")
+                found, taken = (x.type != pafs.FileType.NotFound for x in filesystem.get_file_info([src, dst_path]))
+                if taken or not found:
                     moved.append(False)
                     continue
-                dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
+                filesystem.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
                 filesystem.move(src, dst_path)
                 moved.append(True)
             yield pd.DataFrame({"path": pdf["path"], "moved": moved})
@@ -65,4 +69,4 @@ def archive_consumed_files(
     return plan
 
 
-__all__ = ["archive_consumed_files", "committed_paths", "consumed_files", "move_files"]
+__all__ = ["archive_consumed_files", "archive_paths", "consumed_files", "move_files"]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dosetrail.operators.routing import CONFIGURATION, MALFUNCTION, PRODUCTION
 from dosetrail.plans import quality
+from dosetrail.plans.archive import archive_paths, move_files
 from dosetrail.plans.sinks import (
     read_delimited,
     run_folder,
@@ -24,7 +25,7 @@ from dosetrail.plans.sinks import (
     write_reports,
 )
 from dosetrail.plans.storage import broadcast_if_small
-from dosetrail.plans.zone import LogZone
+from dosetrail.plans.zone import TABLE_COLUMNS, LogZone
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,7 @@ class LoadTargets:
     seam_reports: str
     quarantine: str
     summary: str
+    archive: str
 
     @classmethod
     def under(cls, root: str) -> "LoadTargets":
@@ -46,7 +48,7 @@ class LoadTargets:
         return cls(
             f"{r}/tables/malfunction", f"{r}/tables/configuration", f"{r}/tables/production",
             f"{r}/reports/malfunction", f"{r}/reports/configuration", f"{r}/reports/production",
-            f"{r}/quarantine", f"{r}/summary",
+            f"{r}/quarantine", f"{r}/summary", f"{r}/archive",
         )
 
     def table(self, kind: str) -> str:
@@ -61,6 +63,18 @@ def table_rows(zone: LogZone, kind: str) -> DataFrame:
     }[kind]()
 
 
+def load_table(zone: LogZone, kind: str, targets: LoadTargets, run_id: str | int) -> DataFrame:
+    """Append the rows of one table as a run of its own and return them as written.
+
+    Malformed files of this kind go to a folder beside the table, with path and reason.
+    """
+    rejects = quality.malformed_files(zone).where(F.col("kind") == kind).select("path", "reason")
+    write_rejects(rejects, f"{targets.table(kind)}_rejects", run_id)
+    path = write_delimited(table_rows(zone, kind), targets.table(kind), run_id)
+    cells = [F.get("fields", i).alias(c) for i, c in enumerate(TABLE_COLUMNS[kind])]
+    return read_delimited(zone.spark, path).select(*cells)
+
+
 def write_tables(zone: LogZone, targets: LoadTargets, run_id: str | int) -> None:
     for kind in (MALFUNCTION, CONFIGURATION, PRODUCTION):
         write_delimited(table_rows(zone, kind), targets.table(kind), run_id)
@@ -78,11 +92,12 @@ def write_quality_reports(zone: LogZone, targets: LoadTargets, run_id: str | int
     return lines
 
 
-def ingest_zone(zone: LogZone, targets: LoadTargets, run_id: str | int) -> DataFrame:
+def ingest_zone(zone: LogZone, targets: LoadTargets, run_id: str | int, landing_root: str | None = None) -> DataFrame:
     """Load every routed file of ``zone``: tables, reports, quarantine; return the summary.
 
     Re-running with the same ``run_id`` overwrites that run's folders, so table rows of a file
-    are written exactly once per run.
+    are written exactly once per run. When the files lie in a tree at ``landing_root``, all routed ones
+    are moved to the archive once everything is written.
     """
     zone.pin_data_lines()
     try:
@@ -94,7 +109,10 @@ def ingest_zone(zone: LogZone, targets: LoadTargets, run_id: str | int) -> DataF
         # lines released below, and so later runs can see what this run loaded.
         path = run_folder(targets.summary, run_id)
         summary.write.mode("overwrite").parquet(path)
-        return zone.spark.read.parquet(path)
+        done = zone.spark.read.parquet(path)
+        if landing_root is not None:
+            move_files(archive_paths(done, targets.archive), landing_root).agg(F.count_if("moved")).collect()
+        return done
     finally:
         zone.unpin()
 

@@ -2,7 +2,7 @@
 
 The folder holds the landing zone as Parquet tables (``log_lines``, ``landing_files`` and, for
 restart-aware loads, ``load_journal``). Each function builds a fresh ``LogZone`` over it and
-returns the lazily planned result; nothing is collected.
+returns its result as a DataFrame; nothing is collected. Jobs that load or merge also write their output.
 """
 
 from __future__ import annotations
@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dosetrail.operators import routing
 from dosetrail.plans import archive, config, ingest, malfunctions, models, production, quality, typed
+from dosetrail.plans.sinks import write_rejects
 from dosetrail.plans.storage import scratch_path
 from dosetrail.plans.zone import LogZone
 from dosetrail.sources import tables
 
 
+# Jobs that write use fresh folders under the shared checkpoint root.
+DEFAULT_RUN_ID = "1"
+
+
 def _zone(spark: SparkSession, folder: str) -> LogZone:
     return LogZone.from_tables(spark, folder)
 
@@ -46,16 +51,21 @@ def unrouted_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- the three tables ---------------------------------------------------------------------
+def _loaded_table(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    targets = ingest.LoadTargets.under(scratch_path(spark, "load"))
+    return ingest.load_table(_zone(spark, folder), kind, targets, DEFAULT_RUN_ID)
+
+
 def malfunction_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _zone(spark, folder).malfunction_table()
+    return _loaded_table(spark, folder, routing.MALFUNCTION)
 
 
 def config_change_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _zone(spark, folder).config_change_table()
+    return _loaded_table(spark, folder, routing.CONFIGURATION)
 
 
 def seam_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _zone(spark, folder).seam_table()
+    return _loaded_table(spark, folder, routing.PRODUCTION)
 
 
 def typed_malfunction_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +102,8 @@ def seam_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.malformed_record_quarantine(_zone(spark, folder))
+    rejects = quality.malformed_record_quarantine(_zone(spark, folder))
+    return spark.read.parquet(write_rejects(rejects, scratch_path(spark, "quarantine"), DEFAULT_RUN_ID))
 
 
 def repeated_header_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,11 +189,11 @@ def config_change_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_doser_settings_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return config.current_doser_settings_upsert(_zone(spark, folder))
+    return config.current_doser_settings_upsert(_zone(spark, folder), scratch_path(spark, "settings"), DEFAULT_RUN_ID)
 
 
 def doser_settings_history(spark: SparkSession, folder: str) -> DataFrame:
-    return config.doser_settings_history(_zone(spark, folder))
+    return config.doser_settings_history(_zone(spark, folder), scratch_path(spark, "history"), DEFAULT_RUN_ID)
 
 
 def config_changes_per_user_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,10 +274,6 @@ def seam_sample_per_line(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- loads, sinks and archiving -----------------------------------------------------------
-# Output folders of these jobs are fresh folders under the shared checkpoint root.
-DEFAULT_RUN_ID = "1"
-
-
 def ingest_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
     targets = ingest.LoadTargets.under(scratch_path(spark, "ingest"))
     return ingest.ingest_landing_zone(

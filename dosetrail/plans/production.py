@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosetrail.functions.parse import start_of_hour
-from dosetrail.plans.config import PARAM_KEYS
+from dosetrail.operators.sessions import BEFORE, SLICE, with_largest_so_far, with_lookback, with_previous
 from dosetrail.plans.typed import config_changes, program_runs, typed_seam_measurements
 from dosetrail.plans.zone import LogZone
 
@@ -82,27 +82,27 @@ def hourly_seam_throughput(zone: LogZone) -> DataFrame:
     )
 
 
+DOSER = ["line_number", "doser_number"]
 RUN_ORDER = ["program_time", "program_number", "program_status"]
 
 
 def rolling_nok_rate(zone: LogZone, window: int = 20) -> DataFrame:
-    r = runs(zone)
-    w = Window.partitionBy("line_number", "doser_number").orderBy(*RUN_ORDER).rowsBetween(-(window - 1), 0)
+    r = with_lookback(runs(zone).select(*RUN_KEYS), DOSER, RUN_ORDER, window - 1)
+    w = Window.partitionBy(*DOSER, SLICE).orderBy(*RUN_ORDER).rowsBetween(-(window - 1), 0)
     is_nok = F.when(F.col("program_status") == NOK, 1).otherwise(0)
     return r.select(
         "line_number", "doser_number", "program_time", "program_number", "program_status",
         F.count(F.lit(1)).over(w).cast("int").alias("window_runs"),
         (F.sum(is_nok).over(w) / F.count(F.lit(1)).over(w)).alias("nok_rate_20"),
-    )
+        BEFORE,
+    ).where(~F.col(BEFORE)).drop(BEFORE)
 
 
 def program_cycle_times(zone: LogZone) -> DataFrame:
-    r = runs(zone)
-    w = Window.partitionBy("line_number", "doser_number").orderBy(*RUN_ORDER)
-    prev = F.lag("program_time").over(w)
+    r = with_previous(runs(zone).select(*RUN_KEYS), DOSER, RUN_ORDER, ["program_time"])
     return r.select(
         "line_number", "doser_number", "program_time", "program_number", "program_status",
-        F.timestamp_diff("SECOND", prev, F.col("program_time")).alias("gap_seconds"),
+        F.timestamp_diff("SECOND", F.col("prev_program_time"), F.col("program_time")).alias("gap_seconds"),
     ).where(F.col("gap_seconds").isNotNull())
 
 
@@ -169,14 +169,9 @@ def latest_config_before_nok_program(zone: LogZone) -> DataFrame:
         F.lit(None).cast(ch_rows.schema["change"].dataType).alias("change"),
     )
     u = ch_rows.unionByName(run_rows)
-    w = (
-        Window.partitionBy("line_number", "doser_number")
-        .orderBy("t", "is_run")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
     # The latest change so far is the maximum of the change structs in (changed_at, message
     # number, part, parameter) order, which is exactly the tie-break order required.
-    carried = u.withColumn("last", F.max("change").over(w)).where(F.col("is_run") == 1)
+    carried = with_largest_so_far(u, DOSER, ["t", "is_run"], "change", "last").where(F.col("is_run") == 1)
     return carried.select(
         "line_number", "doser_number", "program_number",
         F.col("t").alias("program_time"),

@@ -142,15 +142,17 @@ def report_lines(zone: LogZone, run_id: str) -> DataFrame:
 
 
 # ---- rejects and skipped files ------------------------------------------------------------
+def malformed_files(zone: LogZone) -> DataFrame:
+    """(path, kind, reason) of routed files that cannot be loaded: line_folder, file_name or width."""
+    by_routing = zone.routing.where(F.col("malformed_reason").isNotNull())
+    by_width = zone.layouts.where(F.col("malformed_reason") == "width")
+    columns = ["path", "kind", F.col("malformed_reason").alias("reason")]
+    return by_routing.select(*columns).unionByName(by_width.select(*columns))
+
+
 def malformed_record_quarantine(zone: LogZone) -> DataFrame:
     """Malformed routed files (line_folder, file_name, width) and short seam records."""
-    by_routing = zone.routing.where(F.col("malformed_reason").isNotNull()).select(
-        "path", F.col("malformed_reason").alias("reason")
-    )
-    by_width = zone.layouts.where(F.col("malformed_reason") == "width").select(
-        "path", F.col("malformed_reason").alias("reason")
-    )
-    files = by_routing.unionByName(by_width).select(
+    files = malformed_files(zone).select(
         "path",
         "reason",
         F.lit(None).cast("long").alias("line_no"),
