@@ -64,19 +64,16 @@ def with_largest_so_far(
     return both.withColumn(name, F.max(col).over(w)).where(~F.col(BEFORE)).drop(SLICE, BEFORE)
 
 
-def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
+def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, slices: int | None = None) -> DataFrame:
     """Add ``session_start``: a row starts a new session when it follows the previous row of
     its key by more than ``gap_seconds``; every row carries the start time of its session.
 
-    Skew-safe: rows are sessionised inside (key, time bucket) partitions, so a hot key is
-    spread over its buckets. A small table with one row per (key, bucket) then stitches
-    sessions that cross bucket edges: a bucket continues its predecessor's last session when
-    its first row is within the gap of the predecessor's last row.
+    Sessions are found inside each slice. A small table with one row per key and slice then stitches
+    those that cross the edge of a slice: a slice continues the last session before it when its
+    first row is within the gap of the last row there.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    b = F.floor(F.timestamp_diff("SECOND", epoch, F.col(ts).cast("timestamp_ntz")) / bucket_seconds)
-    rows = df.withColumn("_b", b)
-    part = [*keys, "_b"]
+    rows = _sliced(df, keys, [ts], False, slices)
+    part = [*keys, SLICE]
     w = Window.partitionBy(*part).orderBy(ts)
     prev = F.lag(ts).over(w)
     new = prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col(ts)) > gap_seconds)
@@ -84,18 +81,18 @@ def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, buck
     local = rows.withColumn("_new", new).withColumn(
         "_local", F.max(F.when(F.col("_new"), F.col(ts))).over(running)
     )
-    buckets = local.groupBy(*part).agg(
+    edges = local.groupBy(*part).agg(
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.max("_local").alias("_last_local"),
         (F.count_if("_new") > 1).alias("_break"),
     )
-    wb = Window.partitionBy(*keys).orderBy("_b")
+    wb = Window.partitionBy(*keys).orderBy(SLICE)
     prev_last = F.lag("_last").over(wb)
     cont = prev_last.isNotNull() & (F.timestamp_diff("SECOND", prev_last, F.col("_first")) <= gap_seconds)
     reset = F.when(F.col("_break"), F.col("_last_local")).when(~F.col("_cont"), F.col("_first"))
     stitched = (
-        buckets.withColumn("_cont", cont)
+        edges.withColumn("_cont", cont)
         .withColumn("_start_last", F.last(reset, ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn(
             "_start_first",
@@ -109,5 +106,5 @@ def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, buck
             "session_start",
             F.when(F.col("_local") == F.col("_first"), F.col("_start_first")).otherwise(F.col("_local")),
         )
-        .drop("_b", "_new", "_local", "_first", "_start_first")
+        .drop(SLICE, "_new", "_local", "_first", "_start_first")
     )

@@ -112,12 +112,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert Counter(map(tuple, fn(base).collect())) == Counter(map(tuple, fn(spread).collect()))
 
 
-def test_bucketed_sessions_match_single_bucket(zone):
+def test_sessions_do_not_depend_on_slices(zone):
     from dosetrail.operators.sessions import gap_sessions
 
     f = malfunctions.faults(zone).select("line_number", "doser_number", "event_time")
     keys = ["line_number", "doser_number"]
     for gap in (60, 900):
-        fine = gap_sessions(f, keys, "event_time", gap, bucket_seconds=45)
-        whole = gap_sessions(f, keys, "event_time", gap, bucket_seconds=10**9)
+        fine = gap_sessions(f, keys, "event_time", gap, slices=50)
+        whole = gap_sessions(f, keys, "event_time", gap, slices=1)
         assert Counter(map(tuple, fine.collect())) == Counter(map(tuple, whole.collect()))
