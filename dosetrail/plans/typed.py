@@ -17,15 +17,20 @@ from dosetrail.functions.parse import (
     parse_datetime,
     parse_number,
 )
-from dosetrail.plans.zone import LogZone
+from dosetrail.plans.zone import CONFIG_COLUMNS, MALFUNCTION_COLUMNS, LogZone
 
 
 def _null_if_empty(c: F.Column) -> F.Column:
     return F.when(c != "", c)
 
 
-def typed_malfunction_events(zone: LogZone, with_file: bool = False) -> DataFrame:
-    extra = ["path"] if with_file else []
+def record_id(columns: list[str]) -> F.Column:
+    """One value for each distinct record of a table, to tell records logged twice from others."""
+    return F.sha2(F.concat_ws(";", *columns), 256).alias("record_id")
+
+
+def typed_malfunction_events(zone: LogZone, with_file: bool = False, with_id: bool = False) -> DataFrame:
+    extra = (["path"] if with_file else []) + ([record_id(MALFUNCTION_COLUMNS)] if with_id else [])
     t = zone.malfunction_table(with_file=with_file)
     return t.select(
         *extra,
@@ -66,9 +71,11 @@ def typed_seam_measurements(zone: LogZone, with_file: bool = False) -> DataFrame
     )
 
 
-def config_changes(zone: LogZone, with_file: bool = False, keep_undated: bool = False) -> DataFrame:
+def config_changes(
+    zone: LogZone, with_file: bool = False, keep_undated: bool = False, with_id: bool = False
+) -> DataFrame:
     """Typed configuration changes; changes without a readable date-time are left out."""
-    extra = ["path", "line_no"] if with_file else []
+    extra = (["path", "line_no"] if with_file else []) + ([record_id(CONFIG_COLUMNS)] if with_id else [])
     t = zone.config_change_table(with_file=with_file)
     out = t.select(
         *extra,

@@ -1,10 +1,10 @@
 """Incremental load: new log files are loaded as they land, each exactly once.
 
-The landing tree is a file stream in landing-time order. Every micro-batch loads its files with
+The landing zone is a stream of files (``dosetrail.streaming.files``). Every micro-batch loads its files with
 the batch load (tables, reports, quarantine, per-file summary) under run id ``b<batch id>``;
 a replayed batch overwrites its own folders. A file whose path an earlier batch already loaded
-is skipped, so a file landing again under the same path is not loaded twice. Consumed files
-are moved to the archive by the file source.
+is skipped, so a file landing again under the same path is not loaded twice. Files consumed
+from a landing tree are moved to the archive by the file source.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dosetrail.plans.ingest import LoadTargets, ingest_zone
 from dosetrail.plans.quality import SUMMARY_COLUMNS
 from dosetrail.plans.zone import LogZone
-from dosetrail.streaming.files import batch_inputs, landing_file_stream, read_partials, run_batches
+from dosetrail.streaming.files import Landing, read_partials, run_batches
 
 SUMMARY_SCHEMA = (
     "path string, kind string, status string, rows bigint, blank_blocks bigint, empty_programs bigint"
@@ -29,27 +29,12 @@ def loaded_before(spark: SparkSession, targets: LoadTargets, batch_id: int) -> D
     return done.where(earlier).select("path").distinct()
 
 
-def incremental_ingest(
-    spark: SparkSession,
-    landing_root: str,
-    targets: LoadTargets,
-    checkpoint: str,
-    archive_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
+def incremental_ingest(spark: SparkSession, landing: Landing, targets: LoadTargets, checkpoint: str) -> DataFrame:
     """Drain the landing stream and return the per-file summary of everything loaded so far."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        files, lines, _ = batch_inputs(batch, landing_root)
-        try:
-            done = loaded_before(spark, targets, batch_id)
-            todo_files = files.join(done, "path", "left_anti")
-            todo_lines = lines.join(done, "path", "left_anti")
-            ingest_zone(LogZone(todo_lines, todo_files), targets, f"b{batch_id}")
-        finally:
-            lines.unpersist()
-            files.unpersist()
-
-    stream = landing_file_stream(spark, landing_root, max_files_per_trigger, archive_dir)
-    run_batches(stream, handle, checkpoint)
+    def handle(zone: LogZone, batch_id: int) -> None:
+        todo = zone.files.join(loaded_before(spark, targets, batch_id), "path", "left_anti")
+        ingest_zone(LogZone(zone.lines, todo), targets, f"b{batch_id}")
+
+    run_batches(spark, landing, handle, checkpoint)
     return read_partials(spark, targets.summary, SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
