@@ -7,10 +7,24 @@ returns its result as a DataFrame; nothing is collected. Jobs that load or merge
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dosetrail.operators import routing
-from dosetrail.plans import archive, config, ingest, malfunctions, models, production, quality, typed
+from dosetrail.plans import (
+    archive,
+    config,
+    deliveries,
+    ingest,
+    malfunctions,
+    models,
+    outcomes,
+    production,
+    publish,
+    quality,
+    typed,
+)
 from dosetrail.plans.sinks import write_rejects
 from dosetrail.plans.storage import scratch_path
 from dosetrail.plans.zone import LogZone
@@ -273,6 +287,18 @@ def seam_sample_per_line(spark: SparkSession, folder: str) -> DataFrame:
     return production.seam_sample_per_line(_zone(spark, folder))
 
 
+def doser_volume_control_chart(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.doser_volume_control_chart(_zone(spark, folder))
+
+
+def nok_rate_by_setting(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.nok_rate_by_setting(_zone(spark, folder))
+
+
+def nok_rate_after_faults(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.nok_rate_after_faults(_zone(spark, folder))
+
+
 # ---- loads, sinks and archiving -----------------------------------------------------------
 def ingest_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
     targets = ingest.LoadTargets.under(scratch_path(spark, "ingest"))
@@ -313,6 +339,33 @@ def archive_consumed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def missing_log_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.missing_log_deliveries(_zone(spark, folder))
+
+
+def strict_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    targets = ingest.LoadTargets.under(scratch_path(spark, "strict-load"))
+    return deliveries.strict_file_load(_zone(spark, folder), targets, DEFAULT_RUN_ID)
+
+
+def double_count_repair(spark: SparkSession, folder: str) -> DataFrame:
+    targets = ingest.LoadTargets.under(scratch_path(spark, "repair"))
+    return deliveries.double_count_repair(
+        _zone(spark, folder), tables.load_journal(spark, folder), targets, DEFAULT_RUN_ID
+    )
+
+
+def analytics_tables_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.analytics_tables_by_day(_zone(spark, folder), scratch_path(spark, "analytics"), int(DEFAULT_RUN_ID))
+
+
+def pseudonymised_operator_export(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Without a key a fresh one is drawn, so pseudonyms then agree within this export only."""
+    return publish.pseudonymised_operator_export(
+        _zone(spark, folder), key or secrets.token_hex(32), scratch_path(spark, "pseudonymised"), DEFAULT_RUN_ID
+    )
+
+
 # ---- models -------------------------------------------------------------------------------
 def seam_nok_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.seam_nok_classifier(_zone(spark, folder))

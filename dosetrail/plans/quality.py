@@ -305,19 +305,23 @@ def header_layout_drift(zone: LogZone) -> DataFrame:
     )
 
 
-def duplicate_file_deliveries(zone: LogZone) -> DataFrame:
-    """Groups of routed files with identical content under different paths.
+def file_fingerprints(zone: LogZone) -> DataFrame:
+    """(path, lines, h1, h2) of routed, non-empty files.
 
     A file's fingerprint is its line count plus two independent 64-bit XOR-folded hashes of
     (line_no, text) pairs, so comparing fingerprints is comparing content up to a 2^-128 chance.
     """
-    files = zone.layouts.select("path", "kind")
-    body = zone.lines.join(zone.file_side(["path"]), "path")
-    prints = body.groupBy("path").agg(
+    return zone.lines.join(zone.file_side(["path"]), "path").groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.bit_xor(F.xxhash64("line_no", "value")).alias("h1"),
         F.bit_xor(F.xxhash64(F.lit("dosetrail"), "value", "line_no")).alias("h2"),
     )
+
+
+def duplicate_file_deliveries(zone: LogZone) -> DataFrame:
+    """Groups of routed files with identical content under different paths."""
+    files = zone.layouts.select("path", "kind")
+    prints = file_fingerprints(zone)
     groups = prints.join(files, "path").groupBy("lines", "h1", "h2").agg(
         F.sort_array(F.collect_list("path")).alias("paths"),
         F.min_by("kind", "path").alias("kind"),
