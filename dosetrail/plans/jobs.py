@@ -384,4 +384,4 @@ def malfunction_forecast_per_line(spark: SparkSession, folder: str) -> DataFrame
 
 
 def message_text_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return models.message_text_clusters(_zone(spark, folder))
+    return models.message_text_clusters(_zone(spark, folder), tables.message_glossary(spark, folder))

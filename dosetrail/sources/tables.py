@@ -4,6 +4,7 @@
   the file's header.
 * ``landing_files`` (path, size_bytes, modified_at): the listing of the landing tree.
 * ``load_journal`` (path, run_id, started_at, committed_at): files earlier load runs took.
+* ``message_glossary`` (entry_id, language, term, concept): words of message texts and what they mean.
 
 Paths are relative to the landing root, ``<date folder>/<line folder>/<file name>``.
 """
@@ -30,3 +31,7 @@ def load_journal(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "load_journal").select(
         "path", "run_id", "started_at", "committed_at"
     )
+
+
+def message_glossary(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "message_glossary").select("entry_id", "language", "term", "concept")
