@@ -36,58 +36,56 @@ def contaminated(
     item_text_col: str = "text",
     window: int = 8,
     min_words: int = 13,
-    max_item_share: float = 0.1,
 ) -> DataFrame:
     """One row per document and benchmark item found in it: ``id_col``, ``item_col``, n_windows, n_changed.
 
     An item is found when the document repeats ``min_words`` of its words in a row, or all of it if
     it is shorter, up to consistently changed placeholders; n_windows counts the item's windows that
-    were found and n_changed the placeholder values that differ. Windows made mostly of placeholders,
-    and those that more than ``max_item_share`` of all items have (three items at least), show
-    nothing and are left out. Items of fewer than ``window`` words are never found. Null and empty
-    texts contain nothing; rows without an id are ignored.
+    were found and n_changed the placeholder values that differ. Windows made mostly of placeholders
+    show nothing and are left out. Items of fewer than ``window`` words are never found. Null and
+    empty texts contain nothing; rows without an id are ignored.
+
+    Items with one template are looked up as one form, however many there are; their own values are
+    compared once a document is known to hold the form.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null")
-    items = materialize(
-        items.dropDuplicates()
-        .select("item", _windows("text", window, 1, True))
-        .select("item", (F.size("windows") + window - 1).alias("words"), F.inline("windows").alias("place", "print", "plain", "slots")),
-        "benchmark-windows",
-    )
-    n_items = items.agg(F.count_distinct("item"), F.min("words")).first()
-    shortest = n_items[1] or window
-    rare = items.groupBy("print").agg(F.count_distinct("item").alias("n"))
-    rare = rare.where(F.col("n") <= max(3, int(max_item_share * n_items[0]))).select("print")
-    telling = materialize(items.where(F.col("plain") * 2 > window).join(rare, "print"), "telling-windows")
-    prints = broadcast_if_small(telling.select("print").distinct(), 64 << 20)
+    items = items.dropDuplicates().select("item", _templates("text").alias("t")).where(F.size("t.template") >= window)
+    items = materialize(items.select("item", F.xxhash64("t.template").alias("form"), "t.*"), "benchmark-items")
+    forms = items.dropDuplicates(["form"]).select("form", F.inline(_cut(F.struct("template", "word"), window, 1, True)))
+    forms = materialize(forms.where(F.col("plain") * 2 > window).select("form", "place", "print"), "benchmark-windows")
+    prints = broadcast_if_small(forms.select("print").distinct(), 64 << 20)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    shortest = items.agg(F.min(F.size("template"))).first()[0] or window
     stride = max(1, min(min_words, shortest) - window + 1)
     seen = texts.select("id", _windows("text", window, stride, False)).select("id", F.explode("windows").alias("print"))
     hits = materialize(seen.join(prints, "print").select("id").distinct(), "documents-with-windows")
 
     close = texts.join(broadcast_if_small(hits, 64 << 20), "id")
-    close = close.select("id", _windows("text", window, 1, True)).select(
-        "id", F.inline("windows").alias("at", "print", "_plain", "filled")
-    )
-    pairs = close.join(broadcast_if_small(telling, 64 << 20), "print").withColumn("shift", F.col("at") - F.col("place"))
-    swaps = F.expr("filter(arrays_zip(slots, filled), x -> x.slots != '')")
-    aligned = pairs.groupBy("id", "item", "words", "shift").agg(
-        F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set(swaps))).alias("swaps")
+    close = close.select("id", _windows("text", window, 1, True)).select("id", F.inline("windows").alias("at", "print", "plain", "slots"))
+    pairs = close.join(broadcast_if_small(forms, 64 << 20), "print").withColumn("shift", F.col("at") - F.col("place"))
+    # What the document has for each placeholder, by the place of the word in the item.
+    filled = F.expr("filter(transform(slots, (w, i) -> struct(place + i as at, w as word)), x -> x.word != '')")
+    aligned = pairs.groupBy("id", "form", "shift").agg(
+        F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled")
     )
-    fits = F.size("swaps") == F.size(F.array_distinct("swaps.slots"))
-    changed = F.expr("size(filter(swaps, x -> x.slots != x.filled))")
-    found = aligned.where(fits).groupBy("id", "item", "words").agg(
+    asked = forms.groupBy("form").agg(F.count("*").alias("asked"))
+    known = materialize(items.join(asked, "form").select("form", "item", "asked", "word"), "benchmark-values")
+    swaps = F.expr("array_distinct(transform(filled, x -> struct(word[x.at] as slot, x.word as filled)))")
+    aligned = aligned.join(broadcast_if_small(known, 64 << 20), "form").withColumn("swaps", swaps)
+    fits = F.size("swaps") == F.size(F.array_distinct("swaps.slot"))
+    changed = F.expr("size(filter(swaps, x -> x.slot != x.filled))")
+    found = aligned.where(fits).groupBy("id", "item", "form").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_windows"),
         F.max(changed).cast("long").alias("n_changed"),
+        F.first(F.size("word")).alias("words"),
+        F.first("asked").alias("asked"),
     )
     enough = F.col("n_windows") >= F.least(F.lit(min_words), "words") - window + 1
     # Windows left out as telling nothing cannot be found, so they are not asked for.
-    asked = telling.groupBy("item").agg(F.count_distinct("place").alias("asked"))
     whole = F.col("n_windows") >= F.col("asked")
-    return found.join(broadcast_if_small(asked, 64 << 20), "item").where(enough | whole).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "n_changed"
-    )
+    found = found.where(enough | whole).groupBy("id", "item").agg(F.max("n_windows").alias("n_windows"), F.max("n_changed").alias("n_changed"))
+    return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "n_changed")
 
 
 def _templates(text: str) -> Column:
@@ -110,21 +108,23 @@ def _once(value: Column, use) -> Column:
 
 
 def _windows(text: str, size: int, stride: int, with_slots: bool) -> Column:
+    """The windows of a text column."""
+    return _once(_templates(text), lambda words: _cut(words, size, stride, with_slots)).alias("windows")
+
+
+def _cut(words: Column, size: int, stride: int, with_slots: bool) -> Column:
     """Hashes of the template windows at every ``stride``-th word; with their places and slots if asked for."""
 
-    def all_windows(words: Column) -> Column:
-        def window(at: Column) -> Column:
-            template = F.slice(words["template"], at + 1, size)
-            print_ = F.xxhash64(template)
-            if not with_slots:
-                return print_
-            values = F.zip_with(
-                template, F.slice(words["word"], at + 1, size), lambda t, w: F.when(t.startswith("<"), w).otherwise("")
-            )
-            plain = F.size(F.filter(template, lambda t: ~t.startswith("<")))
-            return F.struct(at.alias("place"), print_.alias("print"), plain.alias("plain"), values.alias("slots"))
-
-        places = F.sequence(F.lit(0), F.size(words["template"]) - size, F.lit(stride))
-        return F.when(F.size(words["template"]) >= size, F.transform(places, window))
-
-    return _once(_templates(text), all_windows).alias("windows")
+    def window(at: Column) -> Column:
+        template = F.slice(words["template"], at + 1, size)
+        print_ = F.xxhash64(template)
+        if not with_slots:
+            return print_
+        values = F.zip_with(
+            template, F.slice(words["word"], at + 1, size), lambda t, w: F.when(t.startswith("<"), w).otherwise("")
+        )
+        plain = F.size(F.filter(template, lambda t: ~t.startswith("<")))
+        return F.struct(at.alias("place"), print_.alias("print"), plain.alias("plain"), values.alias("slots"))
+
+    places = F.sequence(F.lit(0), F.size(words["template"]) - size, F.lit(stride))
+    return F.when(F.size(words["template"]) >= size, F.transform(places, window))

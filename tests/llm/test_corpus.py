@@ -109,6 +109,15 @@ def test_benchmark_questions_are_found_with_other_figures(spark):
     assert contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_questions_that_share_a_template_or_a_text_are_all_found(spark):
+    ask = "the old farmer sells {} sacks of grain and then buys {} young goats at the market in the valley"
+    rows = [(i, ask.format(i + 2, i + 30)) for i in range(9)] + [(i, "one question that stands in the list again and again with all of its words") for i in (20, 21, 22, 23)]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"see {rows[4][1]}"), (2, f"see {rows[-1][1]}")], "doc_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["n_changed"] for r in contaminated(docs, items).collect()}
+    assert got == {(1, i): 2 * (i != 4) for i in range(9)} | {(2, i): 0 for i in (20, 21, 22, 23)}
+
+
 def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
