@@ -3,7 +3,7 @@
 A text and a template are anchored on the words that occur once in each; the longest run of anchors
 in the same order is kept, and the gaps between anchors are aligned in the same way. The share of
 the template's words that find their place is its coverage. Only stretches of a document that share
-three words in a row with a template are aligned.
+three words in a row with a template are aligned, and each copy of a notice in them by itself.
 """
 
 from __future__ import annotations
@@ -101,9 +101,12 @@ def _notices(words, hits, triples, first, last, known, keys, min_coverage) -> li
             continue
         for part in np.split(own, np.flatnonzero(np.diff(own) > len(template)) + 1):
             low, high = max(first, part[0] - len(template)), min(last, part[-1] + len(template) + 3)
-            pairs = patience(words[low:high].tolist(), template)
-            if len(pairs) >= min_coverage * len(template):
-                found.append((-len(pairs), k, len(pairs) / len(template), int(low + pairs[0][0]), int(low + pairs[-1][0])))
+            text = words[low:high].tolist()
+            for begin, end in copies(text, template, min_coverage * len(template)):
+                pairs = patience(text[begin:end], template)
+                if len(pairs) >= min_coverage * len(template):
+                    at = int(low + begin)
+                    found.append((-len(pairs), k, len(pairs) / len(template), at + pairs[0][0], at + pairs[-1][0]))
     kept: list[tuple[int, float, int, int]] = []
     for _, k, coverage, begin, end in sorted(found):
         if all(end < b or begin > e for _, _, b, e in kept):
@@ -111,6 +114,36 @@ def _notices(words, hits, triples, first, last, known, keys, min_coverage) -> li
     return sorted(kept, key=lambda x: x[2])
 
 
+def copies(text: list, template: list, least: float) -> Iterator[tuple[int, int]]:
+    """Where each copy of the template begins and ends that has ``least`` of its words in their order.
+
+    For every length of the template's beginning the best alignment so far is kept, as one number of
+    its worth and its start. A later start is worth a little, so that no copy takes words of another.
+    """
+    n, unit = len(template), 1 << 31
+    places: dict = {}
+    for j, w in enumerate(template):
+        places.setdefault(w, []).append(j)
+    places = {w: np.array(js) for w, js in places.items()}
+    t = begin = end = most = 0
+    best = np.full(n + 1, -1)
+    while t < len(text) or most >= least:
+        if most >= least and (t == len(text) or most == n or t - end > n - most):
+            yield begin, end
+            t, most, best = end, 0, np.full(n + 1, -1)
+            continue
+        at = places.get(text[t])
+        t += 1
+        if at is None:
+            continue
+        best = np.maximum(best, 2 * (t - 1) * unit + t - 1)
+        best[at + 1] = np.maximum(best[at + 1], best[at] + n * unit)
+        best = np.maximum.accumulate(best)
+        worth, start = divmod(int(best[-1]), unit)
+        if (worth - 2 * start) // n > most:
+            most, begin, end = (worth - 2 * start) // n, start, t
+
+
 def patience(text: list, template: list) -> list[tuple[int, int]]:
     """Aligned positions (text, template), rising in both, of equal words."""
     out, stack = [], [(0, len(text), 0, len(template))]

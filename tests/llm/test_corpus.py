@@ -167,6 +167,15 @@ def test_licence_notices(spark, docs):
     assert license_notices(docs, TEMPLATES).count() == 0
 
 
+def test_repeated_licence_notices_are_all_found(spark):
+    mit, short = TEMPLATES[6][1], TEMPLATES[0][1]
+    texts = [" ".join([x] * n) for x in (mit, short) for n in (1, 2, 3)]
+    texts += [f"{mit} Copyright 2020 Some One {mit.replace('free of charge', 'at no charge')}", f"{mit[: len(mit) // 2]} {mit}"]
+    got = license_notices(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), TEMPLATES).collect()
+    assert [[r["license"] for r in got if r["doc_id"] == i] for i in range(8)] == [["MIT"] * n for n in (1, 2, 3, 1, 2, 3, 2, 1)]
+    assert all(r["coverage"] > 0.9 for r in got)
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(spark, docs):
     model = fit_language_model(docs.where("doc_id < 8"))
     np.testing.assert_allclose((10**model.predictive).sum(axis=1), 1)
