@@ -7,8 +7,8 @@ alignment each value of the question may stand for one value of the document onl
 a question is asked again with new figures, and does not when two texts merely share a form.
 
 Everything is an expression of built-in functions. A first pass looks up only every few windows of
-each document, spaced so that no overlap of the wanted length can slip through; all windows are
-compared only for the documents it finds.
+each document, spaced so that no overlap of the wanted length can slip through, and takes any window
+of the benchmark for a sign; all windows are compared only for the documents it finds.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def contaminated(
     An item is found when the document repeats ``min_words`` of its words in a row, or all of it if
     it is shorter, up to consistently changed placeholders; n_windows counts the item's windows that
     were found and n_changed the placeholder values that differ. Windows made mostly of placeholders
-    show nothing and are left out. Items of fewer than ``window`` words are never found. Null and
+    show nothing by their form and count only where the words are the same. Items of fewer than ``window`` words are never found. Null and
     empty texts contain nothing; rows without an id are ignored.
 
     Items with one template are looked up as one form, however many there are; their own values are
@@ -51,9 +51,12 @@ def contaminated(
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null")
     items = items.dropDuplicates().select("item", _templates("text").alias("t")).where(F.size("t.template") >= window)
     items = materialize(items.select("item", F.xxhash64("t.template").alias("form"), "t.*"), "benchmark-items")
-    forms = items.dropDuplicates(["form"]).select("form", F.inline(_cut(F.struct("template", "word"), window, 1, True)))
-    forms = materialize(forms.where(F.col("plain") * 2 > window).select("form", "place", "print"), "benchmark-windows")
-    prints = broadcast_if_small(forms.select("print").distinct(), 64 << 20)
+    telling = F.col("plain") * 2 > window
+    # Windows that tell something meet by their template, the others by their words.
+    key = F.when(telling, F.col("print")).otherwise(F.xxhash64("print", "slots")).alias("key")
+    forms = items.dropDuplicates(["form", "word"]).select("form", F.inline(_cut(F.struct("template", "word"), window, 1, True)))
+    forms = materialize(forms.select("form", "place", "print", key, telling.alias("telling")).distinct(), "benchmark-windows")
+    prints = broadcast_if_small(materialize(forms.select("print").distinct(), "benchmark-prints"), 64 << 20)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     shortest = items.agg(F.min(F.size("template"))).first()[0] or window
@@ -63,27 +66,35 @@ def contaminated(
 
     close = texts.join(broadcast_if_small(hits, 64 << 20), "id")
     close = close.select("id", _windows("text", window, 1, True)).select("id", F.inline("windows").alias("at", "print", "plain", "slots"))
-    pairs = close.join(broadcast_if_small(forms, 64 << 20), "print").withColumn("shift", F.col("at") - F.col("place"))
+    close = close.select("id", "at", "slots", key)
+    pairs = close.join(broadcast_if_small(forms.drop("print"), 64 << 20), "key").withColumn("shift", F.col("at") - F.col("place"))
     # What the document has for each placeholder, by the place of the word in the item.
     filled = F.expr("filter(transform(slots, (w, i) -> struct(place + i as at, w as word)), x -> x.word != '')")
     aligned = pairs.groupBy("id", "form", "shift").agg(
-        F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled")
+        F.collect_set(F.struct("place", "telling")).alias("places"),
+        F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(F.col("telling"), filled)))).alias("told"),
     )
-    asked = forms.groupBy("form").agg(F.count("*").alias("asked"))
+    asked = forms.groupBy("form").agg(F.count_if("telling").alias("asked"))
     known = materialize(items.join(asked, "form").select("form", "item", "asked", "word"), "benchmark-values")
-    swaps = F.expr("array_distinct(transform(filled, x -> struct(word[x.at] as slot, x.word as filled)))")
+    swaps = F.expr("array_distinct(transform(told, x -> struct(word[x.at] as slot, x.word as filled)))")
     aligned = aligned.join(broadcast_if_small(known, 64 << 20), "form").withColumn("swaps", swaps)
     fits = F.size("swaps") == F.size(F.array_distinct("swaps.slot"))
-    changed = F.expr("size(filter(swaps, x -> x.slot != x.filled))")
-    found = aligned.where(fits).groupBy("id", "item", "form").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_windows"),
-        F.max(changed).cast("long").alias("n_changed"),
-        F.first(F.size("word")).alias("words"),
-        F.first("asked").alias("asked"),
+    changed = F.when(fits, F.expr("size(filter(swaps, x -> x.slot != x.filled))")).otherwise(0)
+    differs = F.expr("transform(filter(filled, x -> word[x.at] != x.word), x -> x.at)")
+    same = F.expr(f"filter(places, p -> not exists(differs, x -> x between p.place and p.place + {window - 1})).place")
+    told = F.when(fits, F.expr("filter(places, p -> p.telling).place")).otherwise(F.array().cast("array<int>"))
+    aligned = aligned.withColumn("differs", differs).select(
+        "id", "item", "form", "asked", F.size("word").alias("words"), changed.alias("changed"), told.alias("told"), same.alias("same")
+    )
+    found = aligned.where((F.size("told") > 0) | (F.size("same") > 0)).groupBy("id", "item", "form", "words", "asked").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list(F.concat("told", "same"))))).cast("long").alias("n_windows"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("told")))).alias("n_told"),
+        F.max("changed").cast("long").alias("n_changed"),
     )
     enough = F.col("n_windows") >= F.least(F.lit(min_words), "words") - window + 1
-    # Windows left out as telling nothing cannot be found, so they are not asked for.
-    whole = F.col("n_windows") >= F.col("asked")
+    # Of a question with other figures only the windows that tell something can be found.
+    whole = (F.col("asked") > 0) & (F.col("n_told") >= F.col("asked"))
     found = found.where(enough | whole).groupBy("id", "item").agg(F.max("n_windows").alias("n_windows"), F.max("n_changed").alias("n_changed"))
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "n_changed")
 

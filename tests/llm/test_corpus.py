@@ -118,6 +118,16 @@ def test_questions_that_share_a_template_or_a_text_are_all_found(spark):
     assert got == {(1, i): 2 * (i != 4) for i in range(9)} | {(2, i): 0 for i in (20, 21, 22, 23)}
 
 
+def test_questions_full_of_figures_are_found_at_every_place(spark):
+    item = "If Tom runs 12 km in 3 hours and 8 km in 2 hours, how far does he run?"
+    figures = "Add 12 km 14 km 3 km 5 km and 99 km 7 km"
+    items = spark.createDataFrame([(1, item), (2, figures)], "item_id long, text string")
+    texts = ["so " * i + "it is. " + x for x in (item, item.replace("12", "15"), figures) for i in range(6)]
+    docs = spark.createDataFrame([*enumerate(texts), (18, figures.replace("9", "6"))], "doc_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["n_changed"] for r in contaminated(docs, items).collect()}
+    assert set(got) == {(i, 1 + i // 12) for i in range(18)}
+
+
 def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
