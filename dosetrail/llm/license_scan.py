@@ -2,22 +2,31 @@
 
 A text and a template are anchored on the words that occur once in each; the longest run of anchors
 in the same order is kept, and the gaps between anchors are aligned in the same way. The share of
-the template's words that find their place is its coverage. Only stretches of a document that share
-three words in a row with a template are aligned, and each copy of a notice in them by itself.
+the template's words that find their place is its coverage. Each copy of a notice is aligned by itself.
+
+A notice may lack a few words, so of any larger number of the template's words it has one at least.
+Only stretches around such words are aligned. Versions and the names of licences must find their place,
+whatever the coverage: they tell licences apart that are otherwise worded alike.
 """
 
 from __future__ import annotations
 
 import bisect
+import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosetrail.llm.arrays import _LOWER, hash_spans, mix, slices, utf8, word_spans
+from dosetrail.llm.arrays import _LOWER, hash_spans, slices, utf8, word_spans
+
+#: Words that make another licence of one with the same wording.
+VARIANTS = "gnu lesser affero attribution noncommercial non-commercial sharealike share-alike noderivatives noderivs".split()
 
 
 def license_notices(
@@ -32,26 +41,25 @@ def license_notices(
     start and end are characters of the text. Where stretches of several templates overlap, the one
     with the most aligned words is given, then the one with the lower index. Words are compared
     without case and without punctuation at their edges; templates of fewer than three words are
-    never found. Null and empty texts have no notices.
+    never found. Unless three words in a row agree, the aligned words must also make up
+    ``min_coverage`` of the stretch they stand in. Null and empty texts have no notices.
     """
     names = [name for name, _ in templates]
-    known = [_words(pa.array([text], pa.string()))[0].tolist() for _, text in templates]
-    keys = [np.unique(_triples(np.array(words, np.uint64))) for words in known]
-    every = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]))
+    known = [_Template.of(name, text, min_coverage) for name, text in templates]
+    every = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t.signs for t in known)]))
+    variants = set(_words(pa.array([" ".join(VARIANTS)]))[0].tolist())
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, starts, ends, first, letters, offsets = _words(batch.column("text"))
-            triples = _triples(words)
-            at = np.minimum(np.searchsorted(every, triples), max(len(every) - 1, 0))
-            hits = np.flatnonzero(every[at] == triples) if len(every) else np.zeros(0, int)
-            doc = np.searchsorted(first, hits, "right") - 1
-            hits, doc = (x[hits + 2 < first[doc + 1]] for x in (hits, doc))
+            at = np.minimum(np.searchsorted(every, words), max(len(every) - 1, 0))
+            hits = np.flatnonzero(every[at] == words) if len(every) else np.zeros(0, int)
+            bounds = np.searchsorted(hits, first)
             out = []
-            for i in np.unique(doc):
-                own = hits[doc == i]
-                for k, coverage, begin, end in _notices(words, own, triples[own], first[i], first[i + 1], known, keys, min_coverage):
+            for i in np.flatnonzero(np.diff(bounds)):
+                own = hits[bounds[i] : bounds[i + 1]]
+                for k, coverage, begin, end in _notices(words, own, first[i], first[i + 1], known, variants, min_coverage):
                     base = letters[offsets[i]]
                     out.append((int(i), names[k], k, coverage, int(letters[starts[begin]] - base), int(letters[ends[end]] - base)))
             columns = list(zip(*out, strict=True)) or [[]] * 6
@@ -85,28 +93,45 @@ def _words(column: pa.Array) -> tuple[np.ndarray, ...]:
     return hash_spans(data, low, high - low), low, high, first, letters, offsets
 
 
-def _triples(words: np.ndarray) -> np.ndarray:
-    if len(words) < 3:
-        return np.zeros(0, np.uint64)
-    odd = np.uint64(0x9E3779B97F4A7C15)
-    return mix(mix(words[:-2] * odd ^ words[1:-1]) * odd ^ words[2:])
+@dataclass
+class _Template:
+    """A template's words, the fewest a notice has, words of which it has one, and places it must have."""
+
+    words: list[int]
+    least: int
+    signs: np.ndarray
+    needed: set[int]
 
+    @classmethod
+    def of(cls, name: str, text: str, min_coverage: float) -> _Template:
+        hashes, starts, ends, *_ = _words(pa.array([text], pa.string()))
+        spelled = [text.encode()[a:b].decode().lower() for a, b in zip(starts, ends, strict=True)]
+        least = math.ceil(min_coverage * len(spelled) - 1e-9)
+        # Long words are rare ones.
+        longest = sorted(dict(zip(hashes.tolist(), spelled, strict=True)).items(), key=lambda x: (-len(x[1]), x[1]))
+        signs = [h for h, _ in longest[: len(spelled) - least + 1]] if len(spelled) > 2 else []
+        parts = {*name.lower().split("-"), *VARIANTS}
+        needed = {j for j, w in enumerate(spelled) if re.fullmatch(r"v?\d+(\.\d+)*", w) or w in parts or parts.issuperset(w.split("-"))}
+        return cls(hashes.tolist(), least, np.array(signs, np.uint64), needed)
 
-def _notices(words, hits, triples, first, last, known, keys, min_coverage) -> list[tuple[int, float, int, int]]:
+
+def _notices(words, hits, first, last, known, variants, min_coverage) -> list[tuple[int, float, int, int]]:
     """Template, coverage, first and last word of the notices of one document, without overlaps."""
     found = []
     for k, template in enumerate(known):
-        own = hits[np.isin(triples, keys[k])]
+        own, n = hits[np.isin(words[hits], template.signs)], len(template.words)
         if not len(own):
             continue
-        for part in np.split(own, np.flatnonzero(np.diff(own) > len(template)) + 1):
-            low, high = max(first, part[0] - len(template)), min(last, part[-1] + len(template) + 3)
-            text = words[low:high].tolist()
-            for begin, end in copies(text, template, min_coverage * len(template)):
-                pairs = patience(text[begin:end], template)
-                if len(pairs) >= min_coverage * len(template):
+        for part in np.split(own, np.flatnonzero(np.diff(own) > 2 * n) + 1):
+            low, high = max(first, part[0] - 2 * n), min(last, part[-1] + 2 * n + 1)
+            text, distinct = words[low:high].tolist(), set(template.words)
+            if len(distinct.intersection(text)) < len(distinct) - (n - template.least):
+                continue
+            for begin, end in copies(text, template.words, template.least):
+                pairs = patience(text[begin:end], template.words)
+                if len(pairs) >= template.least and _is_notice(text[begin:end], pairs, template, variants, min_coverage):
                     at = int(low + begin)
-                    found.append((-len(pairs), k, len(pairs) / len(template), at + pairs[0][0], at + pairs[-1][0]))
+                    found.append((-len(pairs), k, len(pairs) / n, at + pairs[0][0], at + pairs[-1][0]))
     kept: list[tuple[int, float, int, int]] = []
     for _, k, coverage, begin, end in sorted(found):
         if all(end < b or begin > e for _, _, b, e in kept):
@@ -114,6 +139,16 @@ def _notices(words, hits, triples, first, last, known, keys, min_coverage) -> li
     return sorted(kept, key=lambda x: x[2])
 
 
+def _is_notice(text: list, pairs: list[tuple[int, int]], template: _Template, variants: set, min_coverage: float) -> bool:
+    """Whether the aligned words stand close together and are those of this very licence."""
+    begin, end = pairs[0][0], pairs[-1][0] + 1
+    in_a_row = any(c[0] - a[0] == c[1] - a[1] == 2 for a, c in zip(pairs, pairs[2:], strict=False))
+    if not in_a_row and len(pairs) < min_coverage * (end - begin):
+        return False
+    added = set(range(begin, end)).difference(i for i, _ in pairs)
+    return template.needed.issubset(j for _, j in pairs) and not any(text[i] in variants for i in added)
+
+
 def copies(text: list, template: list, least: float) -> Iterator[tuple[int, int]]:
     """Where each copy of the template begins and ends that has ``least`` of its words in their order.
 

@@ -186,6 +186,17 @@ def test_repeated_licence_notices_are_all_found(spark):
     assert all(r["coverage"] > 0.9 for r in got)
 
 
+def test_short_licence_notices_are_found_and_told_apart(spark):
+    gpl = "This work is licensed under the GNU {}General Public License, version {}."
+    texts = {
+        "Released under MIT License.": ["MIT"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"], gpl.format("", 3): ["GPL-3.0"],
+        "Licensed under CC BY 4.0.": [], gpl.format("", 2): [], gpl.format("Lesser ", 3): [], "Released under the BSD License.": [],
+        "She worked under the dean at MIT and got a license.": [], TEMPLATES[9][1].replace("http:", "https:"): ["Apache-2.0"],
+    }
+    got = license_notices(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), TEMPLATES).collect()
+    assert [[r["license"] for r in got if r["doc_id"] == i] for i in range(len(texts))] == [*texts.values()]
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(spark, docs):
     model = fit_language_model(docs.where("doc_id < 8"))
     np.testing.assert_allclose((10**model.predictive).sum(axis=1), 1)
