@@ -21,33 +21,48 @@ _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null":
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per call: conv_id, call_id, turn, name, depth, problems, json.
+    """One row per call: conv_id, call_id, turn, name, depth, problems, json; and one per result left over.
 
     ``calls`` has conv_id, turn, call_id, name and arguments (JSON text); ``results`` has conv_id,
     call_id and content. ``schemas`` gives each tool's JSON schema for its arguments. Equal rows count
-    once. Of several results of a call the smallest text is taken, and of several calls with one id
-    the first by turn, then by name and arguments. Calls without conv_id or call_id are left out.
+    once. Of several results of a call the smallest text is linked, and of several calls with one id
+    the first by turn, then by name and arguments; the others are rows of their own, as are results
+    without a call. Only linked calls have a depth, and only results lack turn and name. Calls without
+    conv_id or call_id are left out.
 
     problems lists what is wrong, in this order: ``unknown tool``, ``arguments are not JSON``, one entry
-    per broken schema rule, ``no result``, ``waits for a missing call``, ``waits for itself``; depth is
-    null for the last two. json has sorted keys, no spaces, and the arguments and result parsed where
-    they are JSON.
+    per broken schema rule, ``no result``, ``repeated call id``, ``repeated result``, ``no call``, ``waits
+    for a missing call``, ``waits for itself``; depth is null for the last two. json has sorted keys, no
+    spaces, and the arguments and result parsed where they are JSON.
     """
-    ids = ["conv_id", "call_id"]
-    first = F.min(F.struct("turn", "name", "arguments")).alias("c")
-    calls = calls.where("conv_id is not null and call_id is not null").groupBy(*ids).agg(first).select(*ids, "c.*")
-    results = results.groupBy(*ids).agg(F.min("content").alias("content"), F.count("*").alias("answers"))
-    linked = calls.join(results, ids, "left")
+    ids, call = ["conv_id", "call_id"], F.struct("turn", "name", "arguments")
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    calls, nameless, results = calls.where(named), results.where(~named), results.where(named)
+    first = calls.groupBy(*ids).agg(F.min(call).alias("c"), (F.min(call) != F.max(call)).alias("calls_repeat"))
+    yes, no = F.lit(True), F.lit(False)
+    several = F.coalesce(F.min("content") != F.max("content"), no) | F.count("content").between(1, F.count("*") - 1)
+    answer = results.groupBy(*ids).agg(F.min("content").alias("content"), several.alias("results_repeat"))
+    linked = first.withColumn("called", yes).join(answer.withColumn("answered", yes), ids, "full").select(
+        *ids, "c.*", "content", *[F.coalesce(c, no).alias(c) for c in ("called", "answered", "calls_repeat", "results_repeat")], yes.alias("linked")
+    )
+    more_calls = calls.join(first.where("calls_repeat").select(*ids, "c"), ids).where(~call.eqNullSafe(F.col("c")))
+    more_calls = more_calls.select(*ids, "turn", "name", "arguments", yes.alias("called"), yes.alias("calls_repeat")).distinct()
+    more_results = results.join(answer.where("results_repeat").select(*ids, F.col("content").alias("c")), ids)
+    more_results = more_results.where(~F.col("content").eqNullSafe(F.col("c"))).select(*ids, "content", yes.alias("results_repeat"))
+    more = more_results.unionByName(nameless.select(*ids, "content", no.alias("results_repeat"))).distinct()
+    more = more.withColumn("answered", yes).unionByName(more_calls, allowMissingColumns=True)
+    linked = linked.unionByName(more, allowMissingColumns=True)
     kinds = ", ".join(f"{c} {linked.schema[c].dataType.simpleString()}" for c in (*ids, "turn", "name"))
     linked = linked.mapInArrow(
-        lambda batches: _checked(batches, schemas), f"{kinds}, problems array<string>, needs array<string>, json string"
+        lambda batches: _checked(batches, schemas),
+        f"{kinds}, problems array<string>, needs array<string>, json string, linked boolean",
     )
     linked = materialize(linked, "tool-calls")
-    depths = _depths(linked, ids)
+    depths = _depths(linked.where("linked"), ids).withColumn("linked", yes)
     waits = F.when(F.col("missing"), F.array(F.lit("waits for a missing call"))).when(
-        F.col("depth").isNull(), F.array(F.lit("waits for itself"))
+        ~F.col("missing") & F.col("depth").isNull(), F.array(F.lit("waits for itself"))
     )
-    return linked.join(depths, ids).select(
+    return linked.join(depths, [*ids, "linked"], "left").select(
         *ids, "turn", "name", F.when(~F.col("missing"), F.col("depth")).alias("depth"),
         F.concat("problems", F.coalesce(waits, F.array().cast("array<string>"))).alias("problems"), "json",
     )
@@ -83,28 +98,35 @@ def _depths(calls: DataFrame, ids: list[str]) -> DataFrame:
 
 def _checked(batches: Iterator[pa.RecordBatch], schemas: dict[str, dict]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        problems, needs, texts = [], [], []
-        for row in batch.select(["call_id", "name", "arguments", "content", "answers"]).to_pylist():
-            found, arguments = [], row["arguments"]
-            if row["name"] not in schemas:
-                found.append("unknown tool")
-            try:
-                arguments = json.loads(arguments or "")
-            except (ValueError, RecursionError):
-                found.append("arguments are not JSON")
-            else:
-                found += violations(arguments, schemas.get(row["name"], {}))
-            if row["answers"] is None:
-                found.append("no result")
+        problems, needs, texts, linked = [], [], [], []
+        for row in batch.drop_columns(["conv_id", "turn"]).to_pylist():
+            found, arguments, out = [], row["arguments"], {"id": row["call_id"]}
+            if row["called"]:
+                if row["name"] not in schemas:
+                    found.append("unknown tool")
+                try:
+                    arguments = json.loads(arguments or "")
+                except (ValueError, RecursionError):
+                    found.append("arguments are not JSON")
+                else:
+                    found += violations(arguments, schemas.get(row["name"], {}))
+                if row["linked"] and not row["answered"]:
+                    found.append("no result")
+                out |= {"name": row["name"], "arguments": arguments}
+            if row["answered"] or row["linked"]:
+                out["result"] = _parsed(row["content"])
+            found += ["repeated call id"] * bool(row["calls_repeat"]) + ["repeated result"] * bool(row["results_repeat"])
+            if row["answered"] and not row["called"] and (row["linked"] or not row["results_repeat"]):
+                found.append("no call")
             problems.append(found)
+            linked.append(bool(row["linked"] and row["called"]))
             needs.append(sorted(_references(arguments)))
-            linked = {"id": row["call_id"], "name": row["name"], "arguments": arguments, "result": _parsed(row["content"])}
-            texts.append(canonical_json(linked))
+            texts.append(canonical_json(out))
         kept = [batch.column(c) for c in ("conv_id", "call_id", "turn", "name")]
         strings = pa.list_(pa.string())
         yield pa.RecordBatch.from_arrays(
-            [*kept, pa.array(problems, strings), pa.array(needs, strings), pa.array(texts, pa.string())],
-            names=["conv_id", "call_id", "turn", "name", "problems", "needs", "json"],
+            [*kept, pa.array(problems, strings), pa.array(needs, strings), pa.array(texts, pa.string()), pa.array(linked, pa.bool_())],
+            names=["conv_id", "call_id", "turn", "name", "problems", "needs", "json", "linked"],
         )
 
 

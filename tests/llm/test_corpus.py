@@ -233,3 +233,18 @@ def test_tool_calls_are_linked_in_order(spark):
     assert got["c"]["problems"] == ["no result", "waits for a missing call"] and got["d"]["problems"][-1] == "waits for itself"
     assert got["a"]["json"] == '{"arguments":{"n":2,"q":"x"},"id":"a","name":"find","result":{"y":2,"z":1}}'
     assert json.loads(got["e"]["json"])["arguments"] == "no json"
+
+
+def test_repeated_calls_and_results_without_a_call_are_reported(spark):
+    # Calls and results are made up for the test.
+    calls = [(1, 1, "a", "find", "{}"), (1, 2, "a", "find", '{"q":1}'), (1, 3, "b", "find", "{}"), (1, 3, "b", "find", "{}")]
+    calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string")
+    results = [(1, "a", "x"), (1, "b", "x"), (1, "b", "y"), (1, "b", "y"), (1, "gone", "z"), (1, None, "v"), (1, None, "w")]
+    results = spark.createDataFrame(results, "conv_id long, call_id string, content string")
+    rows = link_tool_calls(calls, results, {"find": {}}).collect()
+    got = sorted((r["call_id"] or "", r["turn"] or 0, r["depth"], r["problems"], json.loads(r["json"]).get("result")) for r in rows)
+    assert got == [
+        ("", 0, None, ["no call"], "v"), ("", 0, None, ["no call"], "w"),
+        ("a", 1, 0, ["repeated call id"], "x"), ("a", 2, None, ["repeated call id"], None),
+        ("b", 0, None, ["repeated result"], "y"), ("b", 3, 0, ["repeated result"], "x"), ("gone", 0, None, ["no call"], "z"),
+    ]
