@@ -10,6 +10,7 @@ between as a gap.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -139,30 +140,44 @@ def _member(record: bytes) -> bytes:
 
 
 def salvage(content: bytes) -> Iterator[dict]:
-    """Records and gaps of one archive in the order of their bytes."""
+    """Records and gaps of one archive in the order of their bytes.
+
+    Records saved from a damaged gzip member have the place of its gap, as only the member's own is known.
+    """
     view = memoryview(content).cast("B")
-    at, lost, problem = 0, None, ""
+    at, lost, problem, saved = 0, None, "", []
     while at < len(view):
         try:
             records, end = _unit(view, at)
         except (ValueError, zlib.error) as error:
             if lost is None:
                 lost, problem = at, str(error)
+            saved += getattr(error, "saved", [])
             later = _START.search(view, at + 1)
             at = later.start() if later else len(view)
             continue
         if lost is not None:
-            yield {"start": lost, "length": at - lost, "problem": problem}
-            lost = None
+            for row in (*saved, {"problem": problem}):
+                yield {"start": lost, "length": at - lost} | row
+            lost, saved = None, []
         for record in records:
             yield {"start": at, "length": end - at} | record
         at = end
     if lost is not None:
-        yield {"start": lost, "length": len(view) - lost, "problem": problem}
+        for row in (*saved, {"problem": problem}):
+            yield {"start": lost, "length": len(view) - lost} | row
+
+
+class _DamagedMember(ValueError):
+    """A gzip member that cannot be read to its end, with the records ``saved`` from it."""
+
+    def __init__(self, problem: str, rows: list[dict]):
+        super().__init__(problem)
+        self.saved = [row for row in rows if "problem" not in row]
 
 
 def _unit(view: memoryview, at: int) -> tuple[list[dict], int]:
-    """The records of the gzip member or the plain record that starts at ``at``, and its end."""
+    """The records and gaps of the gzip member, or the plain record, that starts at ``at``, and its end."""
     if view[at : at + 2] != b"\x1f\x8b":
         record, end = _parse(view, at)
         return [record], end
@@ -170,19 +185,56 @@ def _unit(view: memoryview, at: int) -> tuple[list[dict], int]:
     while not unpacker.eof:
         chunk = view[end : end + 65536]
         if not chunk:
-            raise ValueError("the archive ends inside a member")
-        parts.append(unpacker.decompress(chunk))
+            problem = "the archive ends inside a member"
+            raise _DamagedMember(problem, _inside(b"".join(parts), True))
+        try:
+            parts.append(unpacker.decompress(chunk))
+        except zlib.error as error:
+            raise _DamagedMember(str(error), _inside(_until_error(view[at : end + len(chunk)]), False)) from error
         end += len(chunk)
     end -= len(unpacker.unused_data)
-    plain, records, place = memoryview(b"".join(parts)), [], 0
+    rows = _inside(b"".join(parts), True)
+    if rows and all("problem" in row for row in rows):
+        raise ValueError(rows[0]["problem"])
+    return rows, end
+
+
+def _until_error(packed: memoryview) -> bytes:
+    """What a damaged gzip member holds before the first byte that cannot be unpacked."""
+    unpacker, parts = zlib.decompressobj(31), []
+    for at in range(0, len(packed), 65536):
+        before, chunk = unpacker.copy(), packed[at : at + 65536]
+        try:
+            parts.append(unpacker.decompress(chunk))
+        except zlib.error:
+            try:
+                for i in range(len(chunk)):
+                    parts.append(before.decompress(chunk[i : i + 1]))
+            except zlib.error:
+                break
+    return b"".join(parts)
+
+
+def _inside(content: bytes, sound: bool) -> list[dict]:
+    """Records and gaps of unpacked bytes; unless they are ``sound``, only records that a digest proves."""
+    plain, rows, place, problem = memoryview(content), [], 0, None
     while place < len(plain):
-        record, place = _parse(plain, place)
-        records.append(record)
-    return records, end
+        try:
+            record, end = _parse(plain, place, sound)
+        except ValueError as error:
+            problem = problem or str(error)
+            later = re.compile(rb"WARC/1\.[01]\r\n").search(plain, place + 1)
+            place = later.start() if later else len(plain)
+            continue
+        if problem:
+            rows.append({"problem": problem})
+        rows.append(record)
+        place, problem = end, None
+    return [*rows, {"problem": problem}] if problem else rows
 
 
-def _parse(view: memoryview, at: int) -> tuple[dict, int]:
-    """One record and where it ends; ValueError if a check fails."""
+def _parse(view: memoryview, at: int, sound: bool = True) -> tuple[dict, int]:
+    """One record and where it ends; ValueError if a check fails, or if nothing proves bytes that may not be sound."""
     if not re.match(rb"WARC/1\.[01]\r\n", view[at : at + 10]):
         raise ValueError("no record starts here")
     stop = re.compile(rb"\r\n\r\n").search(view, at)
@@ -202,6 +254,9 @@ def _parse(view: memoryview, at: int) -> tuple[dict, int]:
     digest = named.removeprefix("sha256:") if kind == "revisit" else hashlib.sha256(payload).hexdigest()
     if kind != "revisit" and named.startswith("sha256:") and named != f"sha256:{digest}":
         raise ValueError("the payload does not match its digest")
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode() if not sound else ""
+    if not sound and (kind == "revisit" or named not in (f"sha256:{digest}", sha1)):
+        raise ValueError("no digest proves the record")
     record = {
         "record_id": fields["warc-record-id"].strip("<>"),
         "record_type": kind,

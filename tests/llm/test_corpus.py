@@ -167,6 +167,23 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert [r.get("record_id") for r in found] == ["urn:x:0", None, "urn:x:2", None]
 
 
+def test_sound_records_of_a_damaged_member_are_kept():
+    # Records damaged on purpose: a wrong length, a flipped bit near the end, and a missing end.
+    head = "WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:{}>\r\nWARC-Payload-Digest: sha256:{}\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    bodies = [_text(i, 300) for i in range(3)]
+    bodies = [b.encode("ascii", "ignore").decode() for b in bodies]
+    records = [head.format(i, hashlib.sha256(b.encode()).hexdigest(), len(b), b) for i, b in enumerate(bodies)]
+    wrong = gzip.compress((records[0] + records[1].replace("Length: ", "Length: 9") + records[2]).encode())
+    assert [r.get("record_id") for r in salvage(wrong)] == ["urn:x:0", None, "urn:x:2"]
+    whole = gzip.compress("".join(records).encode())
+    flipped = bytearray(whole)
+    flipped[-40] ^= 16
+    for damaged in (bytes(flipped), whole[:-40]):
+        found = list(salvage(damaged + gzip.compress(records[2].encode())))
+        assert [r.get("record_id") for r in found] == ["urn:x:0", "urn:x:1", None, "urn:x:2"]
+        assert found[2]["length"] == len(damaged)
+
+
 def test_licence_notices(spark, docs):
     mit = TEMPLATES[6][1].replace("free of charge", "at no charge")
     rows = spark.createDataFrame([(1, f"é {mit} more"), (2, "the licence of words"), (3, None)], "doc_id long, text string")
