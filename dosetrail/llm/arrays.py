@@ -51,9 +51,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4_00
             at = to
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words in ``data``, and per text the index of its first word (n + 1)."""
-    word = ~_SPACE[data]
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words in ``data``, and per text the index of its first word (n + 1).
+
+    ``apart`` flags the byte values that part words.
+    """
+    word = ~apart[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
