@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosetrail.llm.compression_language import classify_languages, fit_languages
 from dosetrail.llm.decontamination import contaminated
+from dosetrail.llm.lexical_search import rank_documents
 from dosetrail.llm.license_scan import license_notices
 from dosetrail.llm.license_texts import TEMPLATES
 from dosetrail.llm.near_texts import near_duplicate_texts
@@ -15,6 +17,7 @@ from dosetrail.llm.near_vectors import near_duplicate_vectors
 from dosetrail.llm.packing import pack, tokenize
 from dosetrail.llm.pitman_yor import fit_language_model, score_texts
 from dosetrail.llm.repeats import remove_repeats
+from dosetrail.llm.token_alignment import align_tokens
 from dosetrail.llm.toxic_spans import fit_toxicity, score_toxicity
 from dosetrail.llm.warc import page_records, read_archives, with_revisits, write_archives
 from dosetrail.plans.storage import scratch_path
@@ -89,3 +92,24 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_spans",
     )
+
+
+def documents_for_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark item the 50 documents that share its rarest words most."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=50)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from two thirds of them; accepted tells a clear lead."""
+    docs = _table(spark, folder, "documents")
+    samples = fit_languages(docs.where(_fold("doc_id", 3) != 1).select("text", "lang"))
+    return classify_languages(docs.select("doc_id", "text"), samples).select(
+        "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), F.col("language").alias("lang_pred"),
+        F.col("certainty").alias("score"), "margin", "accepted",
+    )
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how the tokens of a byte-level and a sentence-piece tokenizer line up."""
+    tokenizers = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokens(_table(spark, folder, "documents"), *tokenizers)
