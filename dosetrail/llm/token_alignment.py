@@ -30,7 +30,7 @@ from dosetrail.llm.arrays import slices, utf8
 from dosetrail.plans.storage import scratch_path
 
 #: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: A space is a cut only before these bytes. Those left out can begin white space beyond ASCII.
 _VISIBLE = np.ones(256, bool)
 _VISIBLE[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -83,7 +83,7 @@ class _Aligner:
 
     def align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _remembered(self.byte_tokenizer, self.piece_tokenizer)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2_000_000):
             text = pc.fill_null(batch.column("text"), "")
             text = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(" ", text, ""))
             a, b = pieces.tokens(*utf8(text))
