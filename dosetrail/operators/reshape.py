@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosetrail.functions.cells import is_blank
+from dosetrail.functions.cells import is_blank, terminated_cells
 from dosetrail.operators.layout import PROGRAM_WIDTH, SEAM_WIDTH
 
 
@@ -29,6 +29,16 @@ def flat_block_array(cells: Column | str = "cells", width: Column | str = "width
     return F.transform(F.array_repeat(F.lit(0), n), lambda _, i: F.slice(c, i * w + 1, w))
 
 
+def usual_rows(header: Column | str = "header") -> Column:
+    """Table rows of a line that fills every block of its file's header; -1 where a program has no seams,
+    as such a program can be blank without a row missing."""
+    programs = F.col("programs")
+    seams = F.aggregate(programs, F.lit(0), lambda n, program: n + F.size(program["seams"]))
+    bare = F.exists(programs, lambda program: F.size(program["seams"]) == 0)
+    blocks = F.floor(F.size(terminated_cells(header)) / F.col("width")).cast("int")
+    return F.when(programs.isNull(), blocks).when(bare, -1).otherwise(seams)
+
+
 def flat_blocks(data: DataFrame, keep: list[str]) -> DataFrame:
     """One row per complete block: ``keep`` columns plus block_pos, block and is_blank."""
     return data.select(
@@ -109,3 +119,15 @@ def program_line_counts(cells: Column | str = "cells", programs: Column | str =
         "empty_programs": F.size(F.filter(p, lambda prog: is_blank(program_block(c, prog["lo"])))).cast("long"),
         "short_records": per_program(lambda prog: seams_of(prog, short)),
     }
+
+
+def program_line_gaps(cells: Column | str = "cells", programs: Column | str = "programs") -> Column:
+    """The gaps of a program log's line: the program cells of every blank seam, null for a blank program."""
+    c, p = _c(cells), _c(programs)
+
+    def gaps(program: Column) -> Column:
+        block = program_block(c, program["lo"])
+        seams = F.filter(program["seams"], lambda s: is_blank(seam_block(c, s)))
+        return F.when(is_blank(block), F.array(F.lit(None).cast("array<string>"))).otherwise(F.transform(seams, lambda _: block))
+
+    return F.flatten(F.transform(p, gaps))

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dosetrail.sources.tree import file_system, spread
+
 
 def consumed_files(files: DataFrame, journal: DataFrame, archive_root: str) -> DataFrame:
     """Files still listed whose path has a committed journal row, with the smallest such run."""
@@ -59,6 +61,45 @@ def move_files(plan: DataFrame, landing_root: str) -> DataFrame:
     return plan.select("path", "archive_path").mapInPandas(_mover(landing_root), "path string, moved boolean")
 
 
+def move_folders(folders: DataFrame, landing_root: str, archive_root: str) -> DataFrame:
+    """Move whole folders below ``landing_root`` to the same place below ``archive_root``; returns (path, moved).
+
+    ``folders`` has path, files and size_bytes, as they were when the files were listed. A folder that holds
+    something else by now stays. Where the archive has a folder of that name already, only what it lacks is
+    added, and the rest stays.
+    """
+
+    def merge(system, source: str, target: str) -> bool:
+        from pyarrow import fs as pafs
+
+        found = system.get_file_info(target).type
+        if found == pafs.FileType.NotFound:
+            system.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            system.move(source, target)
+            return True
+        if found != pafs.FileType.Directory or system.get_file_info(source).type != pafs.FileType.Directory:
+            return False
+        entries = system.get_file_info(pafs.FileSelector(source))
+        return all([merge(system, x.path, f"{target}/{x.base_name}") for x in entries])
+
+    def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        system, base = file_system(landing_root)
+        archive = file_system(archive_root)[1]
+        for rows in batches:
+            moved = []
+            for row in rows.itertuples():
+                source = f"{base}/{row.path}"
+                inside = system.get_file_info(pafs.FileSelector(source, allow_not_found=True, recursive=True))
+                sizes = [x.size for x in inside if x.type == pafs.FileType.File]
+                same = len(sizes) == row.files > 0 and sum(sizes) == row.size_bytes
+                moved.append(same and merge(system, source, f"{archive}/{row.path}"))
+            yield pd.DataFrame({"path": rows["path"], "moved": moved})
+
+    return spread(folders).mapInPandas(move, "path string, moved boolean")
+
+
 def archive_consumed_files(
     files: DataFrame, journal: DataFrame, archive_root: str, landing_root: str | None = None
 ) -> DataFrame:
@@ -69,4 +110,4 @@ def archive_consumed_files(
     return plan
 
 
-__all__ = ["archive_consumed_files", "archive_paths", "consumed_files", "move_files"]
+__all__ = ["archive_consumed_files", "archive_paths", "consumed_files", "move_files", "move_folders"]

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from dosetrail.plans import quality
 from dosetrail.plans.archive import archive_paths, move_files
-from dosetrail.plans.ingest import LoadTargets, write_tables
+from dosetrail.plans.ingest import LoadTargets, loaded_summary, write_tables
 from dosetrail.plans.sinks import write_rejects
 from dosetrail.plans.storage import materialize
 from dosetrail.plans.zone import LogZone
 
 LOG = ["line_number", "kind", "doser_number"]
-#: Refused files named in the error of a failed load; the rest are counted.
-NAMED_FILES = 1000
 
 
 def missing_log_deliveries(zone: LogZone) -> DataFrame:
@@ -46,7 +44,7 @@ def strict_file_load(
 
     A log with any malformed record is refused: it adds no rows, its bad records go to the quarantine, and
     it stays in the landing tree. Loaded logs are archived when the tree's ``landing_root`` is given. With
-    ``on_malformed='fail'`` any refused log ends the run before anything is written or moved.
+    ``on_malformed='fail'`` any refused log ends the run before anything is written or moved; the error names all.
     """
     if on_malformed not in ("refuse", "fail"):
         raise ValueError(f"on_malformed must be 'refuse' or 'fail', not {on_malformed!r}")
@@ -55,13 +53,11 @@ def strict_file_load(
         F.count("*").alias("bad_records"), F.min("reason").alias("reason"), F.min("line_no").alias("first_bad_line")
     )
     if on_malformed == "fail" and not bad.isEmpty():
-        names = [r["path"] for r in refused.select("path").orderBy("path").limit(NAMED_FILES).collect()]
-        more = refused.count() - len(names)
-        raise ValueError("malformed logs: " + ", ".join(names) + (f" and {more} more" if more else ""))
+        raise ValueError("malformed logs: " + ", ".join(r["path"] for r in refused.select("path").orderBy("path").toLocalIterator()))
     good = LogZone(zone.lines, zone.files.join(refused, "path", "left_anti"))
-    write_tables(good, targets, run_id)
+    unusual = write_tables(good, targets, run_id)
     write_rejects(bad, targets.quarantine, run_id)
-    loaded = quality.file_summary(good).select("path", "status", "rows")
+    loaded = loaded_summary(good, unusual).select("path", "status", "rows")
     status = F.when(F.col("bad_records").isNotNull(), "refused").otherwise(F.col("status"))
     summary = materialize(zone.routed.select("path", "kind").join(loaded, "path", "left").join(refused, "path", "left").select(
         "path", "kind", status.alias("status"),

@@ -1,17 +1,18 @@
 """Loads: a whole landing zone in one run, a restart after a stopped run, table export,
 report folders and archiving of consumed files.
 
-A load plans one set of Spark jobs for all files at once: the data lines of every well-formed
-routed file are parsed once and kept persisted, then the three tables, the quarantine, the
-report folders and the per-file summary are all derived from them.
+A load plans one set of Spark jobs for all files at once and reads the lines once: the rows of all three
+tables are written in that pass, with the few unusual lines beside them. Quarantine, report folders and the
+per-file summary need only those (``dosetrail.plans.table_lines``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dosetrail.operators.routing import CONFIGURATION, MALFUNCTION, PRODUCTION
@@ -19,22 +20,27 @@ from dosetrail.plans import quality
 from dosetrail.plans.archive import archive_paths, move_files
 from dosetrail.plans.sinks import (
     read_delimited,
+    read_partials,
     run_folder,
     write_delimited,
     write_rejects,
     write_reports,
 )
-from dosetrail.plans.storage import broadcast_if_small
+from dosetrail.plans.storage import broadcast_if_small, materialize
+from dosetrail.plans.table_lines import UNUSUAL, table_lines, unusual_zone, usual_line_rows
 from dosetrail.plans.zone import TABLE_COLUMNS, LogZone
 
+KINDS = (MALFUNCTION, CONFIGURATION, PRODUCTION)
+
 
 @dataclass(frozen=True)
 class LoadTargets:
-    """Output folders of a load. Each gets one ``run_id=<id>`` subfolder per run."""
+    """Output folders of a load. Each gets one ``run_id=<id>`` subfolder per run.
+
+    The tables lie side by side below ``tables``, so that one pass can write them all.
+    """
 
-    malfunction_table: str
-    config_table: str
-    seam_table: str
+    tables: str
     malfunction_reports: str
     config_reports: str
     seam_reports: str
@@ -46,13 +52,15 @@ class LoadTargets:
     def under(cls, root: str) -> "LoadTargets":
         r = root.rstrip("/")
         return cls(
-            f"{r}/tables/malfunction", f"{r}/tables/configuration", f"{r}/tables/production",
-            f"{r}/reports/malfunction", f"{r}/reports/configuration", f"{r}/reports/production",
+            f"{r}/tables", f"{r}/reports/malfunction", f"{r}/reports/configuration", f"{r}/reports/production",
             f"{r}/quarantine", f"{r}/summary", f"{r}/archive",
         )
 
     def table(self, kind: str) -> str:
-        return {MALFUNCTION: self.malfunction_table, CONFIGURATION: self.config_table, PRODUCTION: self.seam_table}[kind]
+        return f"{self.tables}/output={kind}"
+
+    def reports(self, kind: str) -> str:
+        return {MALFUNCTION: self.malfunction_reports, CONFIGURATION: self.config_reports, PRODUCTION: self.seam_reports}[kind]
 
 
 def table_rows(zone: LogZone, kind: str) -> DataFrame:
@@ -66,30 +74,45 @@ def table_rows(zone: LogZone, kind: str) -> DataFrame:
 def load_table(zone: LogZone, kind: str, targets: LoadTargets, run_id: str | int) -> DataFrame:
     """Append the rows of one table as a run of its own and return them as written.
 
-    Malformed files of this kind go to a folder beside the table, with path and reason.
+    Malformed files of this kind go to a folder of their own beside the quarantine, with path and reason.
     """
     rejects = quality.malformed_files(zone).where(F.col("kind") == kind).select("path", "reason")
-    write_rejects(rejects, f"{targets.table(kind)}_rejects", run_id)
+    write_rejects(rejects, f"{targets.quarantine}_{kind}", run_id)
     path = write_delimited(table_rows(zone, kind), targets.table(kind), run_id)
     cells = [F.get("fields", i).alias(c) for i, c in enumerate(TABLE_COLUMNS[kind])]
     return read_delimited(zone.spark, path).select(*cells)
 
 
-def write_tables(zone: LogZone, targets: LoadTargets, run_id: str | int) -> None:
-    for kind in (MALFUNCTION, CONFIGURATION, PRODUCTION):
-        write_delimited(table_rows(zone, kind), targets.table(kind), run_id)
+def write_tables(zone: LogZone, targets: LoadTargets, run_id: str | int) -> LogZone:
+    """Write the rows of all three tables in one pass; returns the zone of the lines that call for a closer look."""
+    outputs = (*KINDS, UNUSUAL)
+    written = Observation()
+    lines = table_lines(zone).observe(written, *[F.count_if(F.col("output") == o).alias(o) for o in outputs])
+    by_run = lines.withColumn("run_id", F.lit(str(run_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    by_run.option("lineSep", "\n").partitionBy("output", "run_id").text(targets.tables)
+    for output in outputs:
+        if not written.get[output]:  # an earlier attempt of this run may have left rows
+            nothing = zone.spark.createDataFrame([], "value string")
+            nothing.write.mode("overwrite").text(run_folder(targets.table(output), run_id))
+    unusual = zone.spark.read.option("lineSep", "\n").text(run_folder(targets.table(UNUSUAL), run_id))
+    return unusual_zone(zone, unusual)
+
+
+def loaded_summary(zone: LogZone, unusual: LogZone) -> DataFrame:
+    """``quality.file_summary`` of ``zone``, worked out from its unusual lines."""
+    usual = F.when(F.col("status") == "loaded", F.coalesce("usual", F.lit(0))).otherwise(0)
+    summary = quality.file_summary(unusual).join(usual_line_rows(zone, unusual), "path", "left")
+    return summary.withColumn("rows", F.col("rows") + usual).select(*quality.SUMMARY_COLUMNS)
 
 
 def write_quality_reports(zone: LogZone, targets: LoadTargets, run_id: str | int) -> DataFrame:
-    """Write the three report sets and return all report lines (report_name, section, value)."""
-    lines = quality.report_lines(zone, str(run_id))
-    for sfx, location in (
-        ("BALog", targets.malfunction_reports),
-        ("DosLog", targets.config_reports),
-        ("seamLog", targets.seam_reports),
-    ):
-        write_reports(lines.where(F.endswith("report_name", F.lit(f"_{sfx}{run_id}"))), location, run_id)
-    return lines
+    """Write the three report sets and return them as read back (report_name, section, value)."""
+    lines = materialize(quality.report_lines(zone, str(run_id)), "report-lines")
+    found = []
+    for kind in KINDS:
+        write_reports(lines.where(F.col("kind") == kind).drop("kind"), targets.reports(kind), run_id)
+        found.append(quality.read_report_lines(zone.spark, run_folder(targets.reports(kind), run_id), kind))
+    return reduce(DataFrame.unionByName, found)
 
 
 def ingest_zone(zone: LogZone, targets: LoadTargets, run_id: str | int, landing_root: str | None = None) -> DataFrame:
@@ -99,22 +122,22 @@ def ingest_zone(zone: LogZone, targets: LoadTargets, run_id: str | int, landing_
     are written exactly once per run. When the files lie in a tree at ``landing_root``, all routed ones
     are moved to the archive once everything is written.
     """
-    zone.pin_data_lines()
-    try:
-        write_tables(zone, targets, run_id)
-        write_quality_reports(zone, targets, run_id)
-        write_rejects(quality.malformed_record_quarantine(zone), targets.quarantine, run_id)
-        summary = quality.file_summary(zone).select(*quality.SUMMARY_COLUMNS)
-        # Written beside the tables so the returned frame does not depend on the persisted
-        # lines released below, and so later runs can see what this run loaded.
-        path = run_folder(targets.summary, run_id)
-        summary.write.mode("overwrite").parquet(path)
-        done = zone.spark.read.parquet(path)
-        if landing_root is not None:
-            move_files(archive_paths(done, targets.archive), landing_root).agg(F.count_if("moved")).collect()
-        return done
-    finally:
-        zone.unpin()
+    unusual = write_tables(zone, targets, run_id)
+    write_quality_reports(unusual, targets, run_id)
+    write_rejects(quality.malformed_record_quarantine(unusual), targets.quarantine, run_id)
+    # The summary is written last: a file listed in it has been loaded completely.
+    path = run_folder(targets.summary, run_id)
+    loaded_summary(zone, unusual).write.mode("overwrite").parquet(path)
+    done = zone.spark.read.parquet(path)
+    if landing_root is not None:
+        move_files(archive_paths(done, targets.archive), landing_root).agg(F.count_if("moved")).collect()
+    return done
+
+
+def loaded_files(spark: SparkSession, targets: LoadTargets) -> DataFrame:
+    """(path, status, rows) of every file that a finished run loaded."""
+    runs = read_partials(spark, targets.summary, "path string, status string, rows long")
+    return runs.groupBy("path").agg(F.max(F.struct("status", "rows")).alias("load")).select("path", "load.*")
 
 
 def ingest_landing_zone(
@@ -163,16 +186,6 @@ def _utc_now() -> Column:
 
 def export_tables(zone: LogZone, targets: LoadTargets, run_id: str | int) -> DataFrame:
     """Write the three tables and read them back as (table, fields)."""
-    spark = zone.spark
-    zone.pin_data_lines()
-    try:
-        parts = []
-        for kind in (MALFUNCTION, CONFIGURATION, PRODUCTION):
-            path = write_delimited(table_rows(zone, kind), targets.table(kind), run_id)
-            parts.append(read_delimited(spark, path).select(F.lit(kind).alias("table"), "fields"))
-    finally:
-        zone.unpin()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    write_tables(zone, targets, run_id)
+    tables = [(kind, read_delimited(zone.spark, run_folder(targets.table(kind), run_id))) for kind in KINDS]
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(kind).alias("table"), "fields") for kind, rows in tables])

@@ -6,12 +6,13 @@ small; line-level work runs on the line scan with the file layout broadcast to i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetrail.functions.parse import parse_datetime
 from dosetrail.operators.layout import flat_block_widths as _flat_widths
 from dosetrail.operators.layout import program_seam_layouts as _program_layouts
+from dosetrail.operators.reshape import program_line_gaps
 from dosetrail.operators.routing import (
     CONFIGURATION,
     FLAT_KINDS,
@@ -21,6 +22,7 @@ from dosetrail.operators.routing import (
     route,
 )
 from dosetrail.plans.zone import CONFIG_COLUMNS, MALFUNCTION_COLUMNS, LogZone
+from dosetrail.sources.landing import decoded
 
 TAB = "\t"
 
@@ -102,30 +104,27 @@ def config_gap_report(zone: LogZone) -> DataFrame:
 
 
 def seam_quality_report(zone: LogZone) -> DataFrame:
-    """Program lines (section 0) and the blank-program total (section 1) of every program log."""
-    program = F.array_join("program", ";")
-    details = empty_seam_counts(zone).select(
-        "path",
-        F.lit(0).alias("section"),
-        program.alias("program"),
-        "n",
-        F.concat(
-            F.lit(PROGRAM_DETAILS_TEXT + TAB), program, F.lit(TAB + ":::---"),
-            F.col("n").cast("string"), F.lit(TAB + EMPTY_SEAMS_TEXT),
-        ).alias("value"),
-    )
-    totals = empty_program_counts(zone).select(
-        "path",
-        F.lit(1).alias("section"),
-        F.lit(None).cast("string").alias("program"),
-        F.col("empty_programs").alias("n"),
-        F.concat(F.lit(EMPTY_PROGRAMS_TEXT + TAB), F.col("empty_programs").cast("string")).alias("value"),
+    """Program lines (section 0) and the blank-program total (section 1) of every program log.
+
+    Each line gives its gaps: the program of every blank seam, and null for every blank program. Counting
+    them per file gives both sections in one aggregation.
+    """
+    lines = zone.data_lines((PRODUCTION,)).select("path", F.explode(program_line_gaps()).alias("program"))
+    gaps = lines.select("path", F.array_join("program", ";").alias("program"), F.lit(1).alias("n"))
+    files = zone.layouts.where(F.col("ok") & (F.col("kind") == PRODUCTION))
+    none = files.select("path", F.lit(None).cast("string").alias("program"), F.lit(0).alias("n"))
+    counted = gaps.unionByName(none).groupBy("path", "program").agg(F.sum("n").alias("n"))
+    n = F.col("n").cast("string")
+    detail = F.concat(F.lit(PROGRAM_DETAILS_TEXT + TAB), "program", F.lit(TAB + ":::---"), n, F.lit(TAB + EMPTY_SEAMS_TEXT))
+    total = F.concat(F.lit(EMPTY_PROGRAMS_TEXT + TAB), n)
+    is_total = F.col("program").isNull()
+    return counted.select(
+        "path", is_total.cast("int").alias("section"), "program", "n", F.when(is_total, total).otherwise(detail).alias("value")
     )
-    return details.unionByName(totals)
 
 
 def report_lines(zone: LogZone, run_id: str) -> DataFrame:
-    """All report lines with their report name: date_folder_file_suffix + run_id."""
+    """All report lines with their log kind and report name: date_folder_file_suffix + run_id."""
     mal = malfunction_gap_report(zone).select("path", F.lit(0).alias("section"), "value")
     cfg = config_gap_report(zone).select("path", F.lit(0).alias("section"), "value")
     seam = seam_quality_report(zone).select("path", "section", "value")
@@ -137,10 +136,20 @@ def report_lines(zone: LogZone, run_id: str) -> DataFrame:
     return (
         mal.unionByName(cfg).unionByName(seam)
         .join(names, "path")
-        .select(name.alias("report_name"), "section", "value")
+        .select("kind", name.alias("report_name"), "section", "value")
     )
 
 
+def read_report_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The reports of one log kind as written by a run: (report_name, section, value), lines in their order."""
+    lines = spark.read.option("lineSep", "\n").text(folder).where("value != ''")
+    # The folder's name is escaped once by the writer and once as part of a URI.
+    name = decoded(decoded(F.regexp_extract("_metadata.file_path", r"report_name=([^/]*)/[^/]*$", 1)))
+    is_total = F.startswith("value", F.lit(EMPTY_PROGRAMS_TEXT + TAB))
+    value = F.col("value") if kind == PRODUCTION else F.concat("value", F.lit("\n\n"))
+    return lines.select(name.alias("report_name"), is_total.cast("int").alias("section"), value.alias("value"))
+
+
 # ---- rejects and skipped files ------------------------------------------------------------
 def malformed_files(zone: LogZone) -> DataFrame:
     """(path, kind, reason) of routed files that cannot be loaded: line_folder, file_name or width."""
@@ -260,10 +269,8 @@ def line_daily_scorecard(zone: LogZone) -> DataFrame:
 # ---- file anomalies -----------------------------------------------------------------------
 def repeated_header_lines(zone: LogZone) -> DataFrame:
     """Files with lines after line 0 that repeat the header exactly."""
-    hdr = zone.file_side(["path", "header"])
-    body = zone.body()
     return (
-        body.join(hdr, "path")
+        zone.with_layout(zone.body(), ["path", "header"])
         .where(F.col("value") == F.col("header"))
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("repeats"), F.min("line_no").alias("first_line_no"))
@@ -272,10 +279,8 @@ def repeated_header_lines(zone: LogZone) -> DataFrame:
 
 def truncated_lines(zone: LogZone) -> DataFrame:
     """Data lines whose last cell lacks its terminator, with the text a load loses."""
-    hdr = zone.file_side(["path", "kind", "header"])
-    body = zone.body()
     return (
-        body.join(hdr, "path")
+        zone.with_layout(zone.body(), ["path", "kind", "header"])
         .where(
             (F.col("value") != "")
             & ~F.col("value").endswith(";")
@@ -311,7 +316,7 @@ def file_fingerprints(zone: LogZone) -> DataFrame:
     A file's fingerprint is its line count plus two independent 64-bit XOR-folded hashes of
     (line_no, text) pairs, so comparing fingerprints is comparing content up to a 2^-128 chance.
     """
-    return zone.lines.join(zone.file_side(["path"]), "path").groupBy("path").agg(
+    return zone.with_layout(zone.lines, ["path"]).groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.bit_xor(F.xxhash64("line_no", "value")).alias("h1"),
         F.bit_xor(F.xxhash64(F.lit("dosetrail"), "value", "line_no")).alias("h2"),

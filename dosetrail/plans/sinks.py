@@ -58,3 +58,13 @@ def write_rejects(rejects: DataFrame, location: str, run_id: str | int) -> str:
     path = run_folder(location, run_id)
     rejects.write.mode("overwrite").parquet(path)
     return path
+
+
+def read_partials(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """What all runs or batches wrote below ``out`` so far; empty when there was none."""
+    try:
+        return spark.read.schema(schema).parquet(out)
+    except Exception as err:  # an output folder that does not exist yet means no batches
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Largest in-memory size (estimated from the rows' JSON length) a side may have to be broadcast.
@@ -45,10 +45,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def estimated_bytes(df: DataFrame) -> int:
+def _json_bytes(df: DataFrame) -> Column:
     """Rows' summed JSON length: a cheap upper-ish bound on the in-memory size of ``df``."""
-    row = df.agg(F.sum(F.length(F.to_json(F.struct(*df.columns)))).alias("b")).first()
-    return int(row["b"] or 0)
+    return F.coalesce(F.sum(F.length(F.to_json(F.struct(*df.columns)))), F.lit(0)).alias("b")
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    return int(df.agg(_json_bytes(df)).first()["b"])
+
+
+def materialize_measured(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """``materialize`` and the estimated size of ``df``, taken while it is written."""
+    size = Observation()
+    stored = materialize(df.observe(size, _json_bytes(df)), name)
+    return stored, int(size.get["b"])
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:

@@ -4,15 +4,15 @@
 files, the per-file layout (header, flat width, program spans) and the data lines with their
 layout attached. The layout table has one row per file; it is worked out once per zone, written to
 the shared checkpoint folder, and broadcast to the line scan only when its measured size is within a
-bound, so the line table itself is never shuffled to attach layouts. Nothing stays cached in the
-session: a zone opened later sees the files that have landed since.
+bound. Beyond it, lines stored by file (``dosetrail.sources.line_table``) still stay where they are, and only
+plain line tables are shuffled. Nothing stays cached in the session: a zone opened later sees the files that
+have landed since.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +28,9 @@ from dosetrail.operators.routing import (
     landing_manifest,
     route,
 )
-from dosetrail.plans.storage import DEFAULT_MAX_BROADCAST_BYTES, estimated_bytes, materialize
+from dosetrail.plans.storage import DEFAULT_MAX_BROADCAST_BYTES, materialize_measured
 from dosetrail.sources import tables
+from dosetrail.sources.line_table import BUCKET_KEYS, for_each_slice
 
 MALFUNCTION_COLUMNS = [
     "PROD_DOSER_LINE_NUMBER",
@@ -72,7 +73,6 @@ SEAM_COLUMNS = [
 TABLE_COLUMNS = {MALFUNCTION: MALFUNCTION_COLUMNS, CONFIGURATION: CONFIG_COLUMNS, PRODUCTION: SEAM_COLUMNS}
 
 FILE_KEYS = ["path", "kind", "line_number", "doser_number"]
-ALL_KINDS = (MALFUNCTION, CONFIGURATION, PRODUCTION)
 
 
 class LogZone:
@@ -87,24 +87,16 @@ class LogZone:
         self.lines = lines
         self.files = files
         self.max_broadcast_bytes = max_broadcast_bytes
-        self._pinned: DataFrame | None = None
-
-    def pin_data_lines(self, storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
-        """Parse the data lines of every well-formed routed file once and keep them persisted,
-        so a load that writes several tables and reports scans and splits the lines once."""
-        if self._pinned is None:
-            self._pinned = self.data_lines(ALL_KINDS).persist(storage)
-        return self._pinned
-
-    def unpin(self) -> None:
-        if self._pinned is not None:
-            self._pinned.unpersist()
-            self._pinned = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str, **kw) -> "LogZone":
         return cls(tables.log_lines(spark, folder), tables.landing_files(spark, folder), **kw)
 
+    @classmethod
+    def from_stored_lines(cls, spark: SparkSession, table: str, files: DataFrame, **kw) -> "LogZone":
+        """A zone over lines stored by ``dosetrail.sources.line_table``, which are never shuffled to their layouts."""
+        return cls(spark.table(table), files, **kw)
+
     @property
     def spark(self) -> SparkSession:
         return self.lines.sparkSession
@@ -130,14 +122,9 @@ class LogZone:
         return L.file_headers(self.lines, self.routing)
 
     @cached_property
-    def layouts(self) -> DataFrame:
-        """One row per routed, non-empty file: routing, header, width, programs and status.
-
-        ``malformed_reason`` adds 'width' for flat files whose width their kind does not allow;
-        ``ok`` marks files whose lines may become table rows.
-        """
+    def _measured_layouts(self) -> tuple[DataFrame, int]:
         hdr = L.header_lines(self.lines)
-        routed = self.routed.where(~F.col("is_empty")).drop("is_empty", "size_bytes", "modified_at")
+        routed = self.routed.where(~F.col("is_empty")).drop("is_empty", "modified_at")
         joined = hdr.join(routed, "path")
         is_flat = F.col("kind").isin(*FLAT_KINDS)
         width = F.when(is_flat, L.block_width("header"))
@@ -147,6 +134,7 @@ class LogZone:
         )
         out = joined.select(
             "path",
+            "size_bytes",
             "date_name",
             "folder_name",
             "file_name",
@@ -158,28 +146,36 @@ class LogZone:
             F.when(F.col("kind") == PRODUCTION, L.program_spans("header")).alias("programs"),
             reason.alias("malformed_reason"),
         ).withColumn("ok", F.col("malformed_reason").isNull())
-        return materialize(out, "layouts")
+        return materialize_measured(out.withColumn("usual_rows", R.usual_rows()), "layouts")
 
-    @cached_property
-    def layouts_are_small(self) -> bool:
-        """Whether the whole layout table is within the broadcast bound (measured once; any
-        projection or filter of it is smaller still)."""
-        return estimated_bytes(self.layouts) <= self.max_broadcast_bytes
+    @property
+    def layouts(self) -> DataFrame:
+        """One row per routed, non-empty file: routing, header, width, programs and status.
+
+        ``malformed_reason`` adds 'width' for flat files whose width their kind does not allow;
+        ``ok`` marks files whose lines may become table rows. ``usual_rows`` is the number of table rows of
+        a line that fills every block of the header. Written once per zone.
+        """
+        return self._measured_layouts[0]
 
-    def _side(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.layouts_are_small else df
+    @property
+    def layouts_are_small(self) -> bool:
+        """Whether the whole layout table is within the broadcast bound (any projection or filter of it is
+        smaller still)."""
+        return self._measured_layouts[1] <= self.max_broadcast_bytes
 
-    def file_side(self, columns: list[str], only_ok: bool = False) -> DataFrame:
-        """Selected layout columns of routed, non-empty files, broadcast when small enough."""
-        lay = self.layouts.where(F.col("ok")) if only_ok else self.layouts
-        return self._side(lay.select(*columns))
+    def with_layout(self, lines: DataFrame, columns: list[str], only_ok: bool = False) -> DataFrame:
+        """``lines`` of this zone with the layout ``columns`` of their routed, non-empty files.
 
-    def _layout_side(self, kinds: tuple[str, ...], only_ok: bool) -> DataFrame:
-        lay = self.layouts.where(F.col("kind").isin(*kinds))
-        if only_ok:
-            lay = lay.where(F.col("ok"))
-        lay = lay.select(*FILE_KEYS, "date_name", "header", "width", "programs")
-        return self._side(lay)
+        Small layouts are sent to every task. Otherwise lines and layouts meet by path: where the lines are
+        stored by file, only the layouts move.
+        """
+        layouts = self.layouts.where("ok") if only_ok else self.layouts
+        if self.layouts_are_small:
+            return lines.join(F.broadcast(layouts.select(*columns)), "path")
+        if "slice" not in lines.columns:
+            return lines.join(layouts.select(*columns), "path")
+        return lines.join(for_each_slice(layouts).select("slice", *columns), BUCKET_KEYS)
 
     def body(self) -> DataFrame:
         """Lines after line 0 of every file."""
@@ -187,10 +183,8 @@ class LogZone:
 
     def data_lines(self, kinds: tuple[str, ...], only_ok: bool = True) -> DataFrame:
         """Lines after line 0 of the given kinds, minus header repeats, with cells and layout."""
-        if self._pinned is not None and only_ok:
-            return self._pinned.where(F.col("kind").isin(*kinds))
         body = self.body().where(kind_of("path").isin(*kinds))
-        joined = body.join(self._layout_side(kinds, only_ok), "path")
+        joined = self.with_layout(body, [*FILE_KEYS, "date_name", "header", "width", "programs"], only_ok)
         return joined.where(F.col("value") != F.col("header")).select(
             *FILE_KEYS,
             "date_name",

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosetrail.plans.sinks import read_partials
 from dosetrail.plans.typed import config_changes, program_runs, typed_malfunction_events, typed_seam_measurements
 from dosetrail.plans.zone import LogZone
-from dosetrail.streaming.files import Landing, read_partials, run_batches
+from dosetrail.streaming.files import Landing, run_batches
 
 RECORD_SCHEMA = "line_number string, record string, record_id string, nok boolean, act_vol double, batch_id bigint, day date"
 REPORT_SCHEMA = (

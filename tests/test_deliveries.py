@@ -77,7 +77,7 @@ def test_strict_load_refuses_whole_files(spark, tmp_path):
     assert got[bad] == ("refused", 0, 1, "short_block", 5)
     assert got[empty] == ("empty", 0, 0, None, None)
     assert got["2024-01-01/Line0001/MasterPrgLog1.txt"] == ("loaded", 4, 0, None, None)
-    assert read_delimited(spark, targets.seam_table).count() == 4
+    assert read_delimited(spark, targets.table("production")).count() == 4
     assert (tmp_path / "landing" / bad).exists()
     assert not (tmp_path / "landing/2024-01-01/Line0001/MasterPrgLog1.txt").exists()
 
@@ -95,8 +95,8 @@ def test_double_count_repair(spark, tmp_path):
         assert rows(deliveries.double_count_repair(zone, journal, targets, 1)) == [
             (first, 6, 2, None, 6), (again, 6, 1, first, 6),
         ]
-        assert read_delimited(spark, targets.malfunction_table).count() == 12
-        assert read_delimited(spark, targets.config_table).count() == 4
+        assert read_delimited(spark, targets.table("malfunction")).count() == 12
+        assert read_delimited(spark, targets.table("configuration")).count() == 4
 
 
 def test_published_days_are_replaced_whole(spark, zone, tmp_path):

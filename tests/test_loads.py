@@ -36,7 +36,7 @@ def test_rerun_replaces_run(spark):
     targets = _targets()
     for _ in range(2):
         summary = ingest.ingest_zone(zone_of(spark, TREE), targets, "5")
-    back = read_delimited(spark, targets.malfunction_table).count()
+    back = read_delimited(spark, targets.table("malfunction")).count()
     assert back == 5
     by_path = {r.path: r for r in summary.collect()}
     assert by_path["2017-01-01/Line0001/MasterPrgLog3.txt"].empty_programs == 4

@@ -151,8 +151,8 @@ def test_table_load_appends_runs_and_rejects_malformed_files(spark, tmp_path):
     for run in (1, 2, 2):
         got = ingest.load_table(zone_of(spark, files), "malfunction", targets, run)
     assert rows(got) == rows(zone_of(spark, files).malfunction_table())
-    assert read_delimited(spark, targets.malfunction_table).count() == 2 * got.count()
-    rejects = spark.read.parquet(f"{targets.malfunction_table}_rejects/run_id=2")
+    assert read_delimited(spark, targets.table("malfunction")).count() == 2 * got.count()
+    rejects = spark.read.parquet(f"{targets.quarantine}_malfunction/run_id=2")
     assert rows(rejects) == [("2024-01-01/Line0001/BALogFile2.txt", "width")]
 
 
