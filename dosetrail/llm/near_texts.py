@@ -102,7 +102,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
     """Size, fingerprint, band hashes and signature of every document's shingle set."""
     edges = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
     bands = BINS // BAND
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 2_000_000):
         sets = shingle_sets(batch.column("text"), words)
         low = np.zeros((len(sets), BINS), np.uint64)
         full = np.zeros((len(sets), BINS), bool)
@@ -216,13 +216,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, min_percent: int)
             bounds = runs(table.column("star").to_numpy())
             for at, to in zip(bounds[:-1], bounds[1:], strict=True):
                 star = table.slice(at, to - at)
-                ids, hub = star.column("id").to_numpy(), star.column("a")[0].as_py()
-                sets = shingle_sets(star.column("text"), words)
-                centre = sets[int(np.flatnonzero(ids == hub)[0])]
-                both = np.array([_common(centre, x) for x in sets])
-                union = np.array([len(centre) + len(x) for x in sets]) - both
-                hit = (both * 100 >= union * min_percent) & (ids != hub) & (both > 0)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(hit.sum(), hub)), pa.array(ids[hit])], names=["a", "b"])
+                hub = star.column("a")[0].as_py()
+                middle = int(np.flatnonzero(star.column("id").to_numpy() == hub)[0])
+                centre = shingle_sets(star.column("text").slice(middle, 1), words)[0]
+                for part in slices(star.to_batches(), "text", 1_000_000):
+                    ids, sets = part.column("id").to_numpy(), shingle_sets(part.column("text"), words)
+                    both = np.array([_common(centre, x) for x in sets])
+                    union = np.array([len(centre) + len(x) for x in sets]) - both
+                    hit = (both * 100 >= union * min_percent) & (ids != hub) & (both > 0)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(hit.sum(), hub)), pa.array(ids[hit])], names=["a", "b"])
 
     return sent.select("star", "a", "id", "text").mapInArrow(compare, "a long, b long")
 
