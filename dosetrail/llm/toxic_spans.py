@@ -117,7 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, 2_000_000):
             data, words, first, starts, ends = _words(batch.column(text_col))
             grade = _word_grades(data, starts, ends, model)
             at = np.flatnonzero(grade)
