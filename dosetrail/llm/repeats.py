@@ -45,6 +45,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         raise ValueError("length must be at least 16 bytes")
     spans = repeated_spans(docs, length, id_col, text_col)
     per_doc = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    per_doc = per_doc.mapInArrow(_merged, per_doc.schema)
     per_doc = broadcast_if_small(materialize(per_doc, "spans"), 64 << 20).withColumnRenamed("id", "_id")
     joined = docs.join(per_doc, F.col(id_col) == F.col("_id"), "left").drop("_id")
     columns = [c for c in docs.columns if c not in _NEW]
@@ -103,6 +104,26 @@ def repeated_spans(docs: DataFrame, length: int, id_col: str, text_col: str) ->
     return whole.unionByName(found.where("print is null").drop("print")).unionByName(across.drop("print"))
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same ranges of each document, with those that overlap or touch joined into one."""
+    for batch in batches:
+        spans = batch.column("_spans")
+        sizes = pa.compute.list_value_length(spans).to_numpy(zero_copy_only=False)
+        flat = spans.flatten()
+        doc = np.repeat(np.arange(batch.num_rows, dtype=np.int64), sizes)
+        # Each document has its own stretch of numbers, so that all are merged in one sweep.
+        start, end = ((doc << 32) + flat.field(i).to_numpy() for i in range(2))
+        order = np.argsort(start)
+        start, reach, doc = start[order], np.maximum.accumulate(end[order]), doc[order]
+        first = np.append(True, (start[1:] > reach[:-1]) | (doc[1:] != doc[:-1]))[: len(start)]
+        last = np.append(first[1:], True)[: len(start)]
+        low, high = ((x & 0xFFFFFFFF).astype(np.int32) for x in (start[first], reach[last]))
+        merged = pa.StructArray.from_arrays([pa.array(low), pa.array(high)], fields=list(spans.type.value_type))
+        bounds = np.searchsorted(doc[first], np.arange(batch.num_rows + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(bounds), merged, type=spans.type)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), lists], schema=batch.schema)
+
+
 def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` >= 8 bytes from each position on; the last size - 1 positions have none."""
     eight = np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,)).copy()
