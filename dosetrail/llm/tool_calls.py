@@ -8,7 +8,10 @@ longest chain of calls it waits for, so sorting by depth and turn is a topologic
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
+from decimal import Decimal
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +21,12 @@ from pyspark.sql import functions as F
 from dosetrail.plans.storage import materialize
 
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
+#: Rules of a JSON schema that are checked, and words that only describe a value.
+_RULES = set(
+    "type enum const minimum maximum exclusiveMinimum exclusiveMaximum minLength maxLength pattern minItems maxItems "
+    "required properties additionalProperties items".split()
+)
+_REMARKS = set("title description default examples format deprecated readOnly writeOnly $schema $id $comment".split())
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -33,8 +42,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     problems lists what is wrong, in this order: ``unknown tool``, ``arguments are not JSON``, one entry
     per broken schema rule, ``no result``, ``repeated call id``, ``repeated result``, ``no call``, ``waits
     for a missing call``, ``waits for itself``; depth is null for the last two. json has sorted keys, no
-    spaces, and the arguments and result parsed where they are JSON.
+    spaces, and the arguments and result parsed where they are JSON. NaN, Infinity and numbers beyond the
+    range of a double are not JSON here; equal numbers are written alike, so 1.0 becomes 1.
+
+    Raises ValueError for a schema with a rule that ``violations`` does not check.
     """
+    schemas = {name: _loads(json.dumps(schema)) for name, schema in schemas.items()}
+    for name, schema in schemas.items():
+        _check_schema(schema, name)
     ids, call = ["conv_id", "call_id"], F.struct("turn", "name", "arguments")
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     calls, nameless, results = calls.where(named), results.where(~named), results.where(named)
@@ -105,7 +120,7 @@ def _checked(batches: Iterator[pa.RecordBatch], schemas: dict[str, dict]) -> Ite
                 if row["name"] not in schemas:
                     found.append("unknown tool")
                 try:
-                    arguments = json.loads(arguments or "")
+                    arguments = _loads(arguments or "")
                 except (ValueError, RecursionError):
                     found.append("arguments are not JSON")
                 else:
@@ -136,9 +151,24 @@ def canonical_json(value: Any) -> str:
     return text.encode("utf-8", "replace").decode()
 
 
+def _loads(text: str) -> Any:
+    """The value of a JSON text; whole numbers are integers however they are written."""
+
+    def number(digits: str) -> int | float:
+        value = float(digits)
+        if math.isinf(value):
+            raise ValueError(f"{digits} is out of range")
+        return int(Decimal(digits)) if value.is_integer() else value
+
+    def constant(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+    return json.loads(text, parse_float=number, parse_constant=constant)
+
+
 def _parsed(text: str | None) -> Any:
     try:
-        return json.loads(text) if text is not None else None
+        return _loads(text) if text is not None else None
     except (ValueError, RecursionError):
         return text
 
@@ -156,19 +186,57 @@ def _references(value: Any) -> set[str]:
     return found
 
 
+def _check_schema(schema: dict, path: str) -> None:
+    """Raise ValueError where the schema, or one inside it, has a rule that is not checked."""
+    unknown = sorted(set(schema) - _RULES - _REMARKS)
+    if not isinstance(schema.get("additionalProperties", True), bool):
+        unknown.append("additionalProperties with a schema")
+    if not isinstance(schema.get("items", {}), dict):
+        unknown.append("items without a schema")
+    unknown += [f"type {kind}" for kind in _kinds(schema) if kind not in {*_TYPES, "number", "integer"}]
+    if unknown:
+        raise ValueError(f"the schema of {path} has rules that are not supported: {', '.join(unknown)}")
+    re.compile(schema.get("pattern", ""))
+    for name, inner in schema.get("properties", {}).items():
+        _check_schema(inner, f"{path}.{name}")
+    if "items" in schema:
+        _check_schema(schema["items"], f"{path}[]")
+
+
+def _kinds(schema: dict) -> list[str]:
+    kinds = schema.get("type", [])
+    return [kinds] if isinstance(kinds, str) else kinds
+
+
+def _is_kind(value: Any, kind: str) -> bool:
+    if kind in ("number", "integer"):
+        number = isinstance(value, int | float) and not isinstance(value, bool)
+        return number and (kind == "number" or isinstance(value, int) or value.is_integer())
+    return isinstance(value, _TYPES[kind])
+
+
 def violations(value: Any, schema: dict, path: str = "$") -> list[str]:
-    """The broken rules of a JSON schema: type, enum, minimum, maximum, required, properties,
-    additionalProperties (false) and items. A reference to a result fits anywhere."""
+    """The broken rules of a JSON schema: type (one or several), enum, const, the limits of numbers, texts
+    and lists, pattern, required, properties, additionalProperties (true or false) and items. A reference
+    to a result fits anywhere."""
     if isinstance(value, dict) and set(value) == {"$result"}:
         return []
-    kind = schema.get("type")
-    number = isinstance(value, int | float) and not isinstance(value, bool)
-    fits = {"number": number, "integer": number and value == int(value) if number and abs(value) < 1e300 else False}
-    if kind and not fits.get(kind, isinstance(value, _TYPES.get(kind, ()))):
-        return [f"{path} is not of type {kind}"]
-    found = [f"{path} is not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
-    if number and (value < schema.get("minimum", value) or value > schema.get("maximum", value)):
-        found.append(f"{path} is out of range")
+    kinds = _kinds(schema)
+    if kinds and not any(_is_kind(value, kind) for kind in kinds):
+        return [f"{path} is not of type {' or '.join(kinds)}"]
+    found = []
+    choices = [[schema[rule]] if rule == "const" else schema[rule] for rule in ("enum", "const") if rule in schema]
+    if any(canonical_json(value) not in map(canonical_json, allowed) for allowed in choices):
+        found.append(f"{path} is not an allowed value")
+    if _is_kind(value, "number"):
+        inside = schema.get("minimum", value) <= value <= schema.get("maximum", value)
+        if not inside or value <= schema.get("exclusiveMinimum", -math.inf) or value >= schema.get("exclusiveMaximum", math.inf):
+            found.append(f"{path} is out of range")
+    if isinstance(value, str):
+        if not schema.get("minLength", 0) <= len(value) <= schema.get("maxLength", math.inf):
+            found.append(f"{path} has a wrong length")
+        if not re.search(schema.get("pattern", ""), value):
+            found.append(f"{path} does not match its pattern")
     if isinstance(value, dict):
         rules = schema.get("properties", {})
         found += [f"{path}.{k} is missing" for k in schema.get("required", []) if k not in value]
@@ -177,7 +245,9 @@ def violations(value: Any, schema: dict, path: str = "$") -> list[str]:
                 found += violations(value[k], rules[k], f"{path}.{k}")
             elif schema.get("additionalProperties") is False:
                 found.append(f"{path}.{k} is not allowed")
-    if isinstance(value, list) and "items" in schema:
-        for i, x in enumerate(value):
+    if isinstance(value, list):
+        if not schema.get("minItems", 0) <= len(value) <= schema.get("maxItems", math.inf):
+            found.append(f"{path} has a wrong number of items")
+        for i, x in enumerate(value if "items" in schema else []):
             found += violations(x, schema["items"], f"{path}[{i}]")
     return found
