@@ -45,12 +45,16 @@ def contaminated(
     show nothing by their form and count only where the words are the same. Items of fewer than ``window`` words are never found. Null and
     empty texts contain nothing; rows without an id are ignored.
 
+    Texts all in small letters or all in capitals are searched too; names count as plain words there.
+
     Items with one template are looked up as one form, however many there are; their own values are
     compared once a document is known to hold the form.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null")
+    # In a text without capitals names are words like all others, so each item is also looked up as it reads there.
+    items = items.unionByName(items.select("item", F.lower("text").alias("text")))
     items = items.dropDuplicates().select("item", _templates("text").alias("t")).where(F.size("t.template") >= window)
-    items = materialize(items.select("item", F.xxhash64("t.template").alias("form"), "t.*"), "benchmark-items")
+    items = materialize(items.select("item", F.xxhash64("t.template").alias("form"), "t.*").distinct(), "benchmark-items")
     telling = F.col("plain") * 2 > window
     # Windows that tell something meet by their template, the others by their words.
     key = F.when(telling, F.col("print")).otherwise(F.xxhash64("print", "slots")).alias("key")

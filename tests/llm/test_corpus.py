@@ -128,6 +128,15 @@ def test_questions_full_of_figures_are_found_at_every_place(spark):
     assert set(got) == {(i, 1 + i // 12) for i in range(18)}
 
 
+def test_questions_are_found_whatever_their_capitals(spark):
+    question = "The train of Anna leaves the station of Berlin at 7 and meets the train of Peter after 12 km near Potsdam."
+    other = "the train of her brother leaves the old station every day and meets nobody on its long way to the coast"
+    texts = [question, question.lower(), question.upper(), f"before that {question.lower()} and after", other, None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = contaminated(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_changed"]) for r in got) == [(0, 0), (1, 0), (2, 0), (3, 0)]
+
+
 def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
@@ -203,6 +212,13 @@ def test_repeated_licence_notices_are_all_found(spark):
     assert all(r["coverage"] > 0.9 for r in got)
 
 
+def test_licences_with_much_wording_in_common_are_told_apart(spark):
+    long = [(name, text) for name, text in TEMPLATES if len(text) > 150]
+    got = license_notices(spark.createDataFrame([(i, f"Notice. {t} End.") for i, (_, t) in enumerate(long)], "doc_id long, text string"), TEMPLATES)
+    assert sorted((r["doc_id"], r["license"]) for r in got.collect()) == [(i, name) for i, (name, _) in enumerate(long)]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "LGPL-3.0-or-later", "AGPL-3.0-or-later", "MPL-2.0"} <= {name for name, _ in long}
+
+
 def test_short_licence_notices_are_found_and_told_apart(spark):
     gpl = "This work is licensed under the GNU {}General Public License, version {}."
     texts = {
@@ -265,3 +281,25 @@ def test_repeated_calls_and_results_without_a_call_are_reported(spark):
         ("a", 1, 0, ["repeated call id"], "x"), ("a", 2, None, ["repeated call id"], None),
         ("b", 0, None, ["repeated result"], "y"), ("b", 3, 0, ["repeated result"], "x"), ("gone", 0, None, ["no call"], "z"),
     ]
+
+
+def test_arguments_are_checked_by_every_rule_of_their_schema(spark):
+    # Calls are made up for the test.
+    rules = {
+        "a": {"type": ["string", "null"], "maxLength": 2, "pattern": "^x"}, "b": {"type": "array", "minItems": 1, "items": {"type": "integer"}},
+        "c": {"enum": [1, "y"]}, "d": {"type": "number", "exclusiveMinimum": 0},
+    }
+    cases = {
+        '{"a":null,"b":[1.0],"c":1.0,"d":0.5}': [], '{"a":"xyz"}': ["$.a has a wrong length"], '{"a":"y"}': ["$.a does not match its pattern"],
+        '{"a":1}': ["$.a is not of type string or null"], '{"b":[]}': ["$.b has a wrong number of items"],
+        '{"b":[1.5,true]}': ["$.b[0] is not of type integer", "$.b[1] is not of type integer"], '{"c":true}': ["$.c is not an allowed value"],
+        '{"d":0}': ["$.d is out of range"], '{"d":NaN}': ["arguments are not JSON"], '{"d":1e999}': ["arguments are not JSON"],
+    }
+    calls = [(1, i, str(i), "f", text) for i, text in enumerate(cases)]
+    calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, str(i), "-Infinity") for i in range(len(cases))], "conv_id long, call_id string, content string")
+    got = {r["turn"]: r for r in link_tool_calls(calls, results, {"f": {"type": "object", "properties": rules}}).collect()}
+    assert [got[i]["problems"] for i in range(len(cases))] == [*cases.values()]
+    assert got[0]["json"] == '{"arguments":{"a":null,"b":[1],"c":1,"d":0.5},"id":"0","name":"f","result":"-Infinity"}'
+    with pytest.raises(ValueError, match="oneOf"):
+        link_tool_calls(calls, results, {"f": {"properties": {"q": {"oneOf": []}}}})
