@@ -139,7 +139,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     """The anchors of every text: hash of gram and context, first window, number of windows."""
     size = length // 2
     reach = length - size + 1  # grams in a window
-    for batch in slices(batches, "text", 2_000_000):
+    for batch in slices(batches, "text", 500_000):
         data, offsets = utf8(batch.column("text"))
         n = len(data) - length + 1
         if n <= 0:
