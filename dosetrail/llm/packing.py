@@ -43,7 +43,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, text_col: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(definition)
-        for batch in slices(batches, "_text"):
+        for batch in slices(batches, "_text", 1_000_000):
             ids, bounds = words.encode(batch.column("_text"), end_id)
             pieces = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
