@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from dosetrail.llm.arrays import _LOWER, hash_spans, slices, utf8, word_spans
 from dosetrail.plans.storage import broadcast_if_small, materialize
 
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 750_000
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, text_col: str = "text") -> DataFrame:
@@ -50,6 +51,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, text_col: str =
                 [*batch.columns[:-1], pa.array(np.diff(bounds)), pa.array(pieces, pa.binary())],
                 names=[*batch.schema.names[:-1], "n_tokens", "ids"],
             )
+        pa.default_memory_pool().release_unused()  # the worker waits for its next task without it
 
     return rows.mapInArrow(encode, f"{schema}, n_tokens long, ids binary")
 
@@ -117,11 +119,15 @@ class _WordIds:
         slots = np.zeros(len(words), np.int64)
         slots[known] = self.slots[at[known]]
         if len(new):
-            texts = [data[starts[i] : ends[i]].tobytes().decode("utf-8", "replace") for i in example[new]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids, sizes = [self.ids], []
+            for some in batched(example[new], 5000):  # an encoding takes far more memory than its ids
+                texts = [data[starts[i] : ends[i]].tobytes().decode("utf-8", "replace") for i in some]
+                found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                sizes += map(len, found)
+                ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
             slots[new] = len(self.bounds) - 1 + np.arange(len(new))
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in found])])
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate(ids)
             self.slots = np.insert(self.slots, at[new], slots[new])
             self.hashes = np.insert(self.hashes, at[new], words[new])
         return slots[place]
