@@ -10,17 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dosetrail.plans.storage import materialize
+from dosetrail.plans.storage import materialize, tasks_for
 
 #: Columns that ``with_lookback`` adds: the slice of a row, and whether it only precedes the slice.
 SLICE, BEFORE = "_slice", "_before"
 
 
-def _sliced(df: DataFrame, keys: list[str], order: list[str], descending: bool, slices: int | None) -> DataFrame:
-    """``df`` with SLICE, which rises along keys and order; written, so that a slice never changes."""
+def _sliced(df: DataFrame, keys: list[str], order: list[str], descending: bool, slices: int | None) -> tuple[DataFrame, int]:
+    """``df`` with SLICE, which rises along keys and order, and the number of slices.
+
+    Written, so that a slice never changes. There are as many as the rows call for, so that a slice stays as
+    small in a large table as in a small one.
+    """
     by = [*keys, *[F.desc(c) if descending else F.asc(c) for c in order]]
-    dealt = df.repartitionByRange(slices, *by) if slices else df.repartitionByRange(*by)
-    return materialize(dealt.withColumn(SLICE, F.spark_partition_id()), "slices")
+    stored = materialize(df, "unsliced")
+    slices = slices or tasks_for(stored)
+    dealt = stored.repartitionByRange(slices, *by)
+    return materialize(dealt.withColumn(SLICE, F.spark_partition_id()), "slices"), slices
 
 
 def with_lookback(
@@ -32,7 +38,7 @@ def with_lookback(
     the whole key. The preceding rows are copies with BEFORE true; drop them after the window.
     """
     rest = [c for c in df.columns if c not in (*keys, *order)]
-    sliced = _sliced(df, keys, order, descending, slices)
+    sliced, tasks = _sliced(df, keys, order, descending, slices)
     newest = Window.partitionBy(*keys, SLICE).orderBy(*[F.asc(c) if descending else F.desc(c) for c in order])
     last = sliced.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= rows)
     tails = last.groupBy(*keys, SLICE).agg(F.sort_array(F.collect_list(F.struct(*order, *rest)), not descending).alias("_tail"))
@@ -40,7 +46,8 @@ def with_lookback(
     tails = tails.select(*keys, SLICE, F.flatten(F.collect_list("_tail").over(earlier)).alias("_tail"))
     first = F.greatest(F.size("_tail") - rows, F.lit(0)) + 1
     before = tails.select(*keys, SLICE, F.inline(F.slice("_tail", first, F.lit(rows))))
-    return sliced.withColumn(BEFORE, F.lit(False)).unionByName(before.withColumn(BEFORE, F.lit(True)))
+    both = sliced.withColumn(BEFORE, F.lit(False)).unionByName(before.withColumn(BEFORE, F.lit(True)))
+    return both.repartition(tasks, *keys, SLICE)
 
 
 def with_previous(
@@ -56,12 +63,12 @@ def with_largest_so_far(
     df: DataFrame, keys: list[str], order: list[str], col: str, name: str, slices: int | None = None
 ) -> DataFrame:
     """Add ``name``: the largest ``col`` on the key's rows up to this one; nulls count for nothing."""
-    sliced = _sliced(df, keys, order, False, slices)
+    sliced, tasks = _sliced(df, keys, order, False, slices)
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = sliced.groupBy(*keys, SLICE).agg(F.max(col).alias(col)).withColumn(col, F.max(col).over(earlier))
     both = sliced.withColumn(BEFORE, F.lit(False)).unionByName(carried.withColumn(BEFORE, F.lit(True)), allowMissingColumns=True)
     w = Window.partitionBy(*keys, SLICE).orderBy(F.desc(BEFORE), *order).rowsBetween(Window.unboundedPreceding, 0)
-    return both.withColumn(name, F.max(col).over(w)).where(~F.col(BEFORE)).drop(SLICE, BEFORE)
+    return both.repartition(tasks, *keys, SLICE).withColumn(name, F.max(col).over(w)).where(~F.col(BEFORE)).drop(SLICE, BEFORE)
 
 
 def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, slices: int | None = None) -> DataFrame:
@@ -72,8 +79,9 @@ def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, slic
     those that cross the edge of a slice: a slice continues the last session before it when its
     first row is within the gap of the last row there.
     """
-    rows = _sliced(df, keys, [ts], False, slices)
+    rows, tasks = _sliced(df, keys, [ts], False, slices)
     part = [*keys, SLICE]
+    rows = rows.repartition(tasks, *part)
     w = Window.partitionBy(*part).orderBy(ts)
     prev = F.lag(ts).over(w)
     new = prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col(ts)) > gap_seconds)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 from helpers import zone_of
+from pyspark.sql import functions as F
 
-from dosetrail.plans import models
+from dosetrail.operators.sessions import SLICE, with_lookback
+from dosetrail.plans import models, storage
 from dosetrail.plans.zone import LogZone
 from test_values import DAY
 
@@ -29,3 +31,10 @@ def test_models_read_the_logs_once(spark, model):
     lines = zone.lines.mapInArrow(counted, zone.lines.schema)
     assert model(LogZone(lines, zone.files)).count() == 40
     assert read.value == 2 * 41  # once for the layouts of all files, once for the seams
+
+
+def test_slices_stay_small_in_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 10)
+    rows = spark.range(1000).select(F.lit("a").alias("k"), F.col("id").alias("t"))
+    sizes = with_lookback(rows, ["k"], ["t"], 1).groupBy(SLICE).count().agg(F.max("count"), F.count("*")).first()
+    assert sizes[0] <= 40 and sizes[1] >= 50
