@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosetrail.plans.sinks import read_partials
+from dosetrail.plans.storage import tasks_for
 from dosetrail.plans.typed import config_changes, program_runs, typed_malfunction_events, typed_seam_measurements
 from dosetrail.plans.zone import LogZone
 from dosetrail.streaming.files import Landing, run_batches
@@ -27,17 +28,20 @@ REPORT_COLUMNS = ["line_number", "day", "faults", "config_changes", "runs", "nok
 def daily_records(zone: LogZone) -> DataFrame:
     """Distinct faults, configuration changes and program runs with their line and day.
 
-    Records without a readable time are left out.
+    Records without a readable time are left out. Equal records are found by as many tasks as the lines call for.
     """
+    tasks = tasks_for(zone.lines)
+
     def flat(rows: DataFrame, record: str, time: str) -> DataFrame:
         return rows.select(
             "line_number", F.lit(record).alias("record"), "record_id", F.lit(False).alias("nok"),
             F.lit(None).cast("double").alias("act_vol"), F.to_date(time).alias("day"),
-        ).distinct()
+        ).repartition(tasks, "line_number", "record_id").distinct()
 
     faults = typed_malfunction_events(zone, with_id=True).where("message_type = 'fault' and event_time is not null")
     run_id = F.to_json(F.struct("doser_number", "program_number", "program_time", "program_status"))
-    runs = program_runs(typed_seam_measurements(zone)).select(
+    seams = typed_seam_measurements(zone).repartition(tasks, "line_number", "doser_number", "program_number", "program_time")
+    runs = program_runs(seams).select(
         "line_number", F.lit("run").alias("record"), run_id.alias("record_id"),
         F.col("program_status").eqNullSafe("NOK").alias("nok"), "act_vol", F.to_date("program_time").alias("day"),
     )
@@ -72,7 +76,8 @@ def line_day_report_stream(spark: SparkSession, landing: Landing, out: str, chec
         daily_records(zone).write.mode("overwrite").partitionBy("day").parquet(own)
         stored = read_partials(spark, records, RECORD_SCHEMA)
         touched = stored.where(F.col("batch_id") == batch_id).select("day").distinct()
-        days = line_day_report(stored.join(F.broadcast(touched), "day", "left_semi"))
+        records_of_days = stored.join(F.broadcast(touched), "day", "left_semi")
+        days = line_day_report(records_of_days.repartition(tasks_for(stored), "line_number", "day", "record_id"))
         writer = days.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("day").parquet(report)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dosetrail.operators.sessions import SLICE, with_lookback
 from dosetrail.plans import models, storage
 from dosetrail.plans.zone import LogZone
+from dosetrail.streaming.reports import daily_records
 from test_values import DAY
 
 HEAD = "Program number;a;b;c;d;Seam number;a;b;c;d;e;f;g;"
@@ -38,3 +39,9 @@ def test_slices_stay_small_in_a_large_table(spark, monkeypatch):
     rows = spark.range(1000).select(F.lit("a").alias("k"), F.col("id").alias("t"))
     sizes = with_lookback(rows, ["k"], ["t"], 1).groupBy(SLICE).count().agg(F.max("count"), F.count("*")).first()
     assert sizes[0] <= 40 and sizes[1] >= 50
+
+
+def test_daily_records_are_dealt_by_the_number_of_lines(spark, monkeypatch):
+    zone = _runs(spark, 100)
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 2)
+    assert daily_records(zone).rdd.getNumPartitions() >= 50
