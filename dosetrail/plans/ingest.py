@@ -22,6 +22,7 @@ from dosetrail.plans.sinks import (
     read_delimited,
     read_partials,
     run_folder,
+    unsorted_writes,
     write_delimited,
     write_rejects,
     write_reports,
@@ -89,7 +90,8 @@ def write_tables(zone: LogZone, targets: LoadTargets, run_id: str | int) -> LogZ
     written = Observation()
     lines = table_lines(zone).observe(written, *[F.count_if(F.col("output") == o).alias(o) for o in outputs])
     by_run = lines.withColumn("run_id", F.lit(str(run_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    by_run.option("lineSep", "\n").partitionBy("output", "run_id").text(targets.tables)
+    with unsorted_writes(zone.spark, len(outputs)):
+        by_run.option("lineSep", "\n").partitionBy("output", "run_id").text(targets.tables)
     for output in outputs:
         if not written.get[output]:  # an earlier attempt of this run may have left rows
             nothing = zone.spark.createDataFrame([], "value string")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dosetrail.operators.sessions import SLICE, with_lookback
 from dosetrail.plans import models, storage
+from dosetrail.plans.sinks import unsorted_writes
 from dosetrail.plans.zone import LogZone
 from dosetrail.streaming.reports import daily_records
 from test_values import DAY
@@ -45,3 +46,12 @@ def test_daily_records_are_dealt_by_the_number_of_lines(spark, monkeypatch):
     zone = _runs(spark, 100)
     monkeypatch.setattr(storage, "ROWS_PER_TASK", 2)
     assert daily_records(zone).rdd.getNumPartitions() >= 50
+
+
+def test_unsorted_writes_last_only_as_long_as_the_write(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), unsorted_writes(spark, 4):
+        assert spark.conf.get(name) == "4"
+        raise ValueError
+    assert spark.conf.get(name) == before
