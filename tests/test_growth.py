@@ -21,7 +21,7 @@ def _runs(spark, n: int) -> LogZone:
     return zone_of(spark, {"2024-01-01/Line0001/MasterPrgLog1.txt": "\n".join([HEAD, *lines])})
 
 
-@pytest.mark.parametrize("model", [models.program_profile_clusters])
+@pytest.mark.parametrize("model", [models.program_profile_clusters, models.seam_nok_classifier])
 def test_models_read_the_logs_once(spark, model):
     zone, read = _runs(spark, 40), spark.sparkContext.accumulator(0)
 
