@@ -55,3 +55,9 @@ def test_unsorted_writes_last_only_as_long_as_the_write(spark):
         assert spark.conf.get(name) == "4"
         raise ValueError
     assert spark.conf.get(name) == before
+
+
+def test_a_seam_carries_its_own_cells_only(spark):
+    seams = _runs(spark, 2).seam_blocks()
+    assert "cells" not in seams.columns
+    assert [len(r["seam"]) for r in seams.collect()] == [8, 8]
