@@ -12,7 +12,7 @@ import re
 import numpy as np
 import pytest
 
-from dosetrail.llm import repeats
+from dosetrail.llm import pitman_yor, repeats
 from dosetrail.llm.decontamination import contaminated
 from dosetrail.llm.license_scan import license_notices, patience
 from dosetrail.llm.license_texts import TEMPLATES
@@ -239,6 +239,43 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark, docs):
     assert score_texts(docs, fit_language_model(docs.limit(0))).count() == len(got)
 
 
+def test_language_model_learns_pairs_of_rare_words(spark):
+    texts = [f"left{i} right{i} and left{i + 1} right{i + 1}" for i in range(2000)]
+    model = fit_language_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = [(i, f"left{i} right{i + 10 * (i % 2)}") for i in range(200, 400)]
+    got = _rows(score_texts(spark.createDataFrame(asked, "doc_id long, text string"), model))
+    paired, apart = (np.array([got[i]["score"] for i in range(at, 400, 2)]) for at in (200, 201))
+    assert np.median(paired) > np.median(apart) + 1
+
+
+def test_scores_do_not_depend_on_how_pairs_are_dealt(spark, docs, monkeypatch):
+    def scores():
+        model = fit_language_model(docs.where("doc_id < 16"))
+        return np.array([r["score"] for _, r in sorted(_rows(score_texts(docs.drop("score"), model)).items())]), model
+
+    whole, _ = scores()
+    for name, size in (("HEAD", 100), ("BUCKET_TOKENS", 500), ("SPLIT_TOKENS", 5)):
+        monkeypatch.setattr(pitman_yor, name, size)
+    dealt, model = scores()
+    assert model.buckets > 3 and model.parts.max() > 1 and len(model.head) < model.n_types
+    np.testing.assert_allclose(dealt, whole, rtol=0.03)
+
+
+def test_what_follows_a_word_adds_up_to_one(spark, docs):
+    model = fit_language_model(docs.where("doc_id < 16"))
+    rare, blocks = pitman_yor._other_scores(model), model.pairs.toArrow()
+    pairs = pitman_yor._Pairs(blocks, 0, model, rare)
+    context, word, _ = map(np.concatenate, zip(*map(pitman_yor._unpacked, blocks.to_pylist()), strict=True))
+    ending = np.concatenate([pitman_yor._unpacked(b)[2] for b in blocks.to_pylist()])
+    dish = pitman_yor._find(model.dishes, model.head, pitman_yor.DISHES)
+    assert (dish == pitman_yor.DISHES).any()
+    for i in range(0, len(word), 500):
+        parent = 10 ** (model.predictive[ending[i], dish] + rare)
+        new = 10 ** (model.predictive[ending[i], -1] + model.rare_scores(np.zeros(1))[0])
+        left, share = pairs.look_up(np.full(len(dish), context[i]), model.head)
+        assert np.sum(parent * 10 ** (left + share)) + new * 10 ** left[0] == pytest.approx(1)
+
+
 def test_toxic_words_are_tagged_and_clean_texts_left_alone(spark):
     rows = [(i, _text(i, 40) + (" grobian flegel " if i % 4 == 0 else " ") + _text(-i, 20)) for i in range(1, 241)]
     docs = spark.createDataFrame([*rows, (0, None), (-1, "")], "doc_id long, text string")
