@@ -107,13 +107,17 @@ def loaded_summary(zone: LogZone, unusual: LogZone) -> DataFrame:
     return summary.withColumn("rows", F.col("rows") + usual).select(*quality.SUMMARY_COLUMNS)
 
 
-def write_quality_reports(zone: LogZone, targets: LoadTargets, run_id: str | int) -> DataFrame:
-    """Write the three report sets and return them as read back (report_name, section, value)."""
+def save_quality_reports(zone: LogZone, targets: LoadTargets, run_id: str | int) -> None:
+    """Write the three report sets."""
     lines = materialize(quality.report_lines(zone, str(run_id)), "report-lines")
-    found = []
     for kind in KINDS:
         write_reports(lines.where(F.col("kind") == kind).drop("kind"), targets.reports(kind), run_id)
-        found.append(quality.read_report_lines(zone.spark, run_folder(targets.reports(kind), run_id), kind))
+
+
+def write_quality_reports(zone: LogZone, targets: LoadTargets, run_id: str | int) -> DataFrame:
+    """Write the three report sets and return them as read back (report_name, section, value)."""
+    save_quality_reports(zone, targets, run_id)
+    found = [quality.read_report_lines(zone.spark, run_folder(targets.reports(kind), run_id), kind) for kind in KINDS]
     return reduce(DataFrame.unionByName, found)
 
 
@@ -125,7 +129,7 @@ def ingest_zone(zone: LogZone, targets: LoadTargets, run_id: str | int, landing_
     are moved to the archive once everything is written.
     """
     unusual = write_tables(zone, targets, run_id)
-    write_quality_reports(unusual, targets, run_id)
+    save_quality_reports(unusual, targets, run_id)
     write_rejects(quality.malformed_record_quarantine(unusual), targets.quarantine, run_id)
     # The summary is written last: a file listed in it has been loaded completely.
     path = run_folder(targets.summary, run_id)

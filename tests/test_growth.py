@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from helpers import zone_of
 from pyspark.sql import functions as F
 
 from dosetrail.operators.sessions import SLICE, with_lookback
 from dosetrail.plans import models, storage
-from dosetrail.plans.sinks import unsorted_writes
+from dosetrail.plans.sinks import unsorted_writes, write_reports
+from dosetrail.plans.table_lines import table_lines
 from dosetrail.plans.zone import LogZone
 from dosetrail.streaming.reports import daily_records
 from test_values import DAY
@@ -61,3 +65,10 @@ def test_a_seam_carries_its_own_cells_only(spark):
     seams = _runs(spark, 2).seam_blocks()
     assert "cells" not in seams.columns
     assert [len(r["seam"]) for r in seams.collect()] == [8, 8]
+
+
+def test_short_reports_are_written_by_several_tasks(spark, tmp_path):
+    lines = spark.range(40).select(F.concat(F.lit("r"), "id").alias("report_name"), F.lit(0).alias("section"), F.lit("x").alias("value"))
+    written = Path(write_reports(lines, str(tmp_path), "1"))
+    files = [file.name.split("-")[1] for file in written.glob("report_name=*/part-*")]
+    assert len(files) == 40 and len(set(files)) > 4
