@@ -13,54 +13,54 @@ from copy import copy
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosetrail.functions.cells import is_blank, terminated_cells
+from dosetrail.functions.cells import terminated_cells
 from dosetrail.operators.layout import PROGRAM_WIDTH, SEAM_WIDTH
-from dosetrail.operators.reshape import flat_block_array, program_block, seam_block
+from dosetrail.operators.reshape import block_text, is_filled
 from dosetrail.operators.routing import PRODUCTION, kind_of
 from dosetrail.plans.zone import FILE_KEYS, LogZone
 
 #: Output that takes the unusual lines, beside one output for each log kind.
 UNUSUAL = "unusual"
 LINE = "path string, line_no long, value string"
+PLACES = "array<struct<lo:int,at:int>>"
 
 
-def flat_rows() -> Column:
-    """The table rows of a flat log's line, as text."""
-    filled = F.filter(flat_block_array(), lambda block: ~is_blank(block))
-    return F.transform(filled, lambda block: F.concat("line_number", F.array_join(block, ";")))
-
-
-def seam_rows() -> Column:
-    """The table rows of a program log's line, as text."""
-    cells = F.col("cells")
-
-    def full(seam: Column) -> Column:
-        return (F.size(seam) == SEAM_WIDTH) & ~is_blank(seam)
-
-    def rows(program: Column) -> Column:
-        start = F.concat_ws(";", "line_number", "doser_number", F.array_join(program_block(cells, program["lo"]), ";"))
-        seams = F.filter(program["seams"], lambda s: full(seam_block(cells, s)))
-        return F.transform(seams, lambda s: F.concat_ws(";", start, F.array_join(seam_block(cells, s), ";")))
-
-    def usable(program: Column) -> Column:
-        block = program_block(cells, program["lo"])
-        return (F.size(block) == PROGRAM_WIDTH) & ~is_blank(block)
-
-    return F.flatten(F.transform(F.filter("programs", usable), rows))
+#: Five empty cells in a row; a line without them has no blank block.
+EMPTY_CELLS = ";" * PROGRAM_WIDTH
 
 
 def table_lines(zone: LogZone) -> DataFrame:
-    """(output, value): table rows under their log kind, and unusual lines as JSON under 'unusual'."""
-    lines = zone.with_layout(zone.body().where(kind_of("path").isNotNull()), [*FILE_KEYS, "header", "width", "programs", "usual_rows"], only_ok=True)
+    """(output, value): table rows under their log kind, and unusual lines as JSON under 'unusual'.
+
+    A line becomes one row for each place where a block can begin, and one more, at -1, when it is unusual.
+    """
+    lines = zone.with_layout(
+        zone.body().where(kind_of("path").isNotNull()), [*FILE_KEYS, "header", "width", "places", "least_cells", "usual_rows"], only_ok=True
+    )
     lines = lines.withColumn("cells", terminated_cells("value"))
-    is_program = F.col("kind") == PRODUCTION
-    rows = F.when(F.col("value") == F.col("header"), F.array().cast("array<string>")).when(is_program, seam_rows()).otherwise(flat_rows())
-    lines = lines.withColumn("rows", rows)
-    blocks = F.when(is_program, F.col("usual_rows")).otherwise(F.floor(F.size("cells") / F.col("width")))
-    usual = (F.size("rows") == F.col("usual_rows")) & (blocks == F.col("usual_rows"))
-    whole = F.struct(F.lit(UNUSUAL).alias("output"), F.to_json(F.struct("path", "line_no", "value")).alias("value"))
-    out = F.transform("rows", lambda row: F.struct(F.col("kind").alias("output"), row.alias("value")))
-    return lines.select(F.inline(F.when(usual, out).otherwise(F.array_append(out, whole))))
+    is_program, cells, at = F.col("kind") == PRODUCTION, F.col("cells"), F.col("at")
+    blocks = F.floor(F.size("cells") / F.col("width")).cast("int")
+    flat_places = F.transform(F.array_repeat(F.lit(0), blocks), lambda _, i: _place(F.lit(0), i * F.col("width")))
+    is_header = F.col("value") == F.col("header")
+    places = F.when(is_header, F.array().cast(PLACES)).when(is_program, F.col("places")).otherwise(flat_places)
+    whole = F.when(is_program, (F.col("usual_rows") >= 0) & (F.size("cells") >= F.col("least_cells"))).otherwise(blocks == F.col("usual_rows"))
+    usual = whole & ~is_header & ~F.contains("value", F.lit(EMPTY_CELLS))
+    places = F.when(usual, places).otherwise(F.array_append(places, _place(F.lit(0), F.lit(-1))))
+    found = lines.select("path", "line_no", "value", "kind", "line_number", "doser_number", "width", "cells", F.inline(places))
+
+    width = F.coalesce("width", F.lit(SEAM_WIDTH))
+    filled = is_filled(cells, at, width) & (~is_program | is_filled(cells, F.col("lo"), PROGRAM_WIDTH))
+    block, program = block_text(cells, at, width), block_text(cells, F.col("lo"), PROGRAM_WIDTH)
+    start = F.when(is_program, F.concat_ws(";", "line_number", "doser_number", program, F.lit(""))).otherwise(F.col("line_number"))
+    is_line = at < 0
+    return found.where(is_line | filled).select(
+        F.when(is_line, UNUSUAL).otherwise(F.col("kind")).alias("output"),
+        F.when(is_line, F.to_json(F.struct("path", "line_no", "value"))).otherwise(F.concat(start, block)).alias("value"),
+    )
+
+
+def _place(program: Column, block: Column) -> Column:
+    return F.struct(program.cast("int").alias("lo"), block.cast("int").alias("at"))
 
 
 def unusual_zone(zone: LogZone, written: DataFrame) -> LogZone:

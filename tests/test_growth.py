@@ -72,3 +72,15 @@ def test_short_reports_are_written_by_several_tasks(spark, tmp_path):
     written = Path(write_reports(lines, str(tmp_path), "1"))
     files = [file.name.split("-")[1] for file in written.glob("report_name=*/part-*")]
     assert len(files) == 40 and len(set(files)) > 4
+
+
+def test_counts_of_blank_and_cut_programs(spark):
+    head = HEAD + "Program number;a;b;c;d;Seam number;a;b;c;d;e;f;g;"
+    whole, no_seam, no_program = "1;5;5;OK;t;1;OK;5;5;9;8;1;1;", "1;5;5;OK;t;" + ";" * 8, ";" * 13
+    lines = [whole + whole, whole + no_seam, no_program + whole, whole + "1;5;5;OK;t;1;OK;", whole]
+    zone = zone_of(spark, {"2024-01-01/Line0001/MasterPrgLog1.txt": "\n".join([head, *lines])})
+    counts = zone.program_file_counts().first()
+    assert counts.asDict() == {
+        "path": "2024-01-01/Line0001/MasterPrgLog1.txt", "lines": 5, "rows": 6, "blank_seams": 1, "empty_programs": 2, "short_records": 1
+    }
+    assert Counter(r["output"] for r in table_lines(zone).collect()) == {"production": 6, "unusual": 4}
