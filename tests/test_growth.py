@@ -14,6 +14,8 @@ from dosetrail.plans import models, storage
 from dosetrail.plans.sinks import unsorted_writes, write_reports
 from dosetrail.plans.table_lines import table_lines
 from dosetrail.plans.zone import LogZone
+from dosetrail.sources.tables import landing_files
+from dosetrail.streaming.files import LandingTables
 from dosetrail.streaming.reports import daily_records
 from test_values import DAY
 
@@ -84,3 +86,16 @@ def test_counts_of_blank_and_cut_programs(spark):
         "path": "2024-01-01/Line0001/MasterPrgLog1.txt", "lines": 5, "rows": 6, "blank_seams": 1, "empty_programs": 2, "short_records": 1
     }
     assert Counter(r["output"] for r in table_lines(zone).collect()) == {"production": 6, "unusual": 4}
+
+
+def test_a_batch_of_the_stream_is_worked_out_once(spark, sf001):
+    files, read = landing_files(spark, sf001), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    zone = LandingTables(sf001).zone(files.mapInArrow(counted, files.schema))
+    assert zone.routed.count() > 0
+    assert zone.files.count() == read.value == files.count()
