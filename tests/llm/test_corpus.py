@@ -98,6 +98,19 @@ def test_repeats_match_brute_force(docs, monkeypatch, block):
     assert got[12]["n_removed"] > 400
 
 
+def test_repeats_are_removed_to_their_last_byte(spark):
+    a, b, c = (word * 20 for word in ("940 a", "ab1213 ", "ab1460 "))
+    texts = [
+        "yyy" + a[1:70] + "xyy0.1921", "xyx" + a[:82] + "xyx0.5894", "zyz" + a[1:62] + "yxx0.3301",
+        "zyy" + b[3:74] + "yxy0.8241", "zzz" + b[:74] + "xyy0.7685", "xzy" + b[3:65] + "xyx0.3731",
+        "xzx" + c[3:50] + "xyx0.3660", "xyx" + c[6:83] + "xyy0.6616", "yyz" + c[5:56] + "xxx0.2778",
+    ]
+    seen = [t[i : i + 40] for t in texts for i in range(len(t) - 39)]
+    gone = [len({i + k for i in range(len(t) - 39) if seen.count(t[i : i + 40]) > 1 for k in range(40)}) for t in texts]
+    got = _rows(repeats.remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), 40))
+    assert [got[i]["n_removed"] for i in range(len(texts))] == gone
+
+
 def test_benchmark_questions_are_found_with_other_figures(spark):
     item = "a train leaves the old station with Anna at 14 km per hour and comes back after 3 hours to the same place"
     other = item.replace("Anna", "Peter").replace("14", "99").replace("3 h", "7 h")
